@@ -7,8 +7,6 @@ generation and never leave the JVM.  Clock helpers work from the instant
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +23,6 @@ FILE_STAMP_OFFSET_HOURS = 1
 DEFAULT_PREFIX = "hub_core"
 DEFAULT_TAG = "API"
 
-_EPOCH_NTZ = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -34,7 +31,7 @@ def _col(c) -> Column:
 
 def utc_wall_clock(instant) -> Column:
     """TIMESTAMP_NTZ holding the UTC wall clock of an instant, whatever the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 
 
 def paris_wall_clock(instant) -> Column:

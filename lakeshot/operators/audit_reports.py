@@ -19,9 +19,10 @@ from lakeshot.operators.requests import received_rows
 from lakeshot.session import new_work_dir
 from lakeshot.sources.tables import load
 
-IS_OK = F.col("statut") == "OK"
-IS_KO = F.col("statut") == "KO"
-IS_IS = F.col("statut") == "IS"
+
+
+def _status_is(value: str) -> F.Column:
+    return F.col("statut") == F.lit(value)
 
 
 def job_rows(audit: DataFrame, runs: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = load(spark, base_dir, "job_runs")
     jr = job_rows(load(spark, base_dir, "load_audit"), runs)
     per_run = jr.groupBy("run_id").agg(
-        F.count_if(IS_OK).alias("tables_ok"),
-        F.count_if(IS_KO).alias("tables_ko"),
+        F.count_if(_status_is("OK")).alias("tables_ok"),
+        F.count_if(_status_is("KO")).alias("tables_ko"),
         F.count(F.lit(1)).alias("tables_total"),
     )
     j = runs.select("run_id", "started_at", "ended_at").join(per_run, "run_id", "left")
@@ -55,7 +56,7 @@ def failed_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The list per run is bounded by the run's manifest, not by the data."""
     runs = load(spark, base_dir, "job_runs")
-    ko = job_rows(load(spark, base_dir, "load_audit"), runs).where(IS_KO)
+    ko = job_rows(load(spark, base_dir, "load_audit"), runs).where(_status_is("KO"))
     g = ko.groupBy("run_id").agg(
         F.sort_array(F.collect_list(F.struct("dt_fin_traitement", "date_maj", "nom_table"))).alias("s")
     )
@@ -66,7 +67,7 @@ def _loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (run, table) load with whether it failed and when the run started."""
     runs = load(spark, base_dir, "job_runs")
     jr = job_rows(load(spark, base_dir, "load_audit"), runs)
-    loads = jr.groupBy("run_id", "nom_table").agg(F.max(IS_KO).alias("failed"))
+    loads = jr.groupBy("run_id", "nom_table").agg(F.max(_status_is("KO")).alias("failed"))
     return loads.join(runs.select("run_id", "started_at"), "run_id")
 
 
@@ -89,7 +90,7 @@ def table_size_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count of each table per run and its change since the previous successful load."""
     runs = load(spark, base_dir, "job_runs")
     jr = job_rows(load(spark, base_dir, "load_audit"), runs)
-    ok = jr.where(IS_OK & F.col("nombre_ligne").isNotNull())
+    ok = jr.where(_status_is("OK") & F.col("nombre_ligne").isNotNull())
     per = ok.groupBy("run_id", "nom_table").agg(F.max("nombre_ligne").alias("nombre_ligne"))
     per = per.join(runs.select("run_id", "started_at"), "run_id")
     w = Window.partitionBy("nom_table").orderBy("started_at", "run_id")
@@ -107,9 +108,9 @@ def audit_daily_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily audit row counts by exact status."""
     a = load(spark, base_dir, "load_audit")
     return a.groupBy("dt_jour").agg(
-        F.count_if(IS_OK).alias("n_ok"),
-        F.count_if(IS_KO).alias("n_ko"),
-        F.count_if(IS_IS).alias("n_is"),
+        F.count_if(_status_is("OK")).alias("n_ok"),
+        F.count_if(_status_is("KO")).alias("n_ko"),
+        F.count_if(_status_is("IS")).alias("n_is"),
         F.count_if(F.coalesce(~F.col("statut").isin("OK", "KO", "IS"), F.lit(True))).alias("n_other"),
     )
 
@@ -154,7 +155,7 @@ def tables_without_recent_success(spark: SparkSession, base_dir: str, days: int
         .select("source_table")
         .distinct()
     )
-    last_ok = audit.where(IS_OK).groupBy(F.col("nom_table").alias("source_table")).agg(
+    last_ok = audit.where(_status_is("OK")).groupBy(F.col("nom_table").alias("source_table")).agg(
         F.max("date_maj").alias("last_ok")
     )
     j = tables.join(last_ok, "source_table", "left")
@@ -169,7 +170,7 @@ def tables_without_recent_success(spark: SparkSession, base_dir: str, days: int
 def row_count_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audited OK counts that disagree with the rows received in the request log."""
     runs = load(spark, base_dir, "job_runs")
-    ok = job_rows(load(spark, base_dir, "load_audit"), runs).where(IS_OK)
+    ok = job_rows(load(spark, base_dir, "load_audit"), runs).where(_status_is("OK"))
     rec = received_rows(load(spark, base_dir, "http_exchanges")).withColumnRenamed("source_table", "nom_table")
     j = ok.join(rec, ["run_id", "nom_table"], "left").withColumn("received", F.coalesce("received", F.lit(0).cast("bigint")))
     bad = j.where(F.col("nombre_ligne").isNull() | (F.col("nombre_ligne") != F.col("received")))
@@ -182,8 +183,8 @@ def audit_run_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     a = load(spark, base_dir, "load_audit")
     per = a.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(IS_OK).alias("n_ok"),
-        F.count_if(IS_KO).alias("n_ko"),
+        F.count_if(_status_is("OK")).alias("n_ok"),
+        F.count_if(_status_is("KO")).alias("n_ko"),
         F.min("date_maj").alias("first_write"),
         F.max("date_maj").alias("last_write"),
     )
