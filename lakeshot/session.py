@@ -8,6 +8,7 @@ executor can reach; the library never invents a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,18 +33,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
     Read from the running context first, then from ``spark.checkpoint.dir``.
-    Raises when neither is set: callers (or test set-up) must name one.
+    Only a local-mode session (one machine, where every task sees the same
+    disk) may fall back to a fresh temporary folder; on a cluster an unset
+    folder is an error, because a machine-local one would not be shared.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
         )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
