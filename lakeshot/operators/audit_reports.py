@@ -104,6 +104,18 @@ def table_size_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL of audit_daily_status.
+AUDIT_DAILY_STATUS_SQL = """
+SELECT dt_jour,
+       COUNT(*) FILTER (WHERE statut = 'OK') AS n_ok,
+       COUNT(*) FILTER (WHERE statut = 'KO') AS n_ko,
+       COUNT(*) FILTER (WHERE statut = 'IS') AS n_is,
+       COUNT(*) FILTER (WHERE statut IS NULL OR statut NOT IN ('OK', 'KO', 'IS')) AS n_other
+FROM load_audit
+GROUP BY dt_jour
+"""
+
+
 def audit_daily_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily audit row counts by exact status."""
     a = load(spark, base_dir, "load_audit")
@@ -115,6 +127,10 @@ def audit_daily_status(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL of audit_dedupe.
+AUDIT_DEDUPE_SQL = "SELECT DISTINCT * FROM load_audit"
+
+
 def audit_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     """The audit table without exactly repeated rows."""
     return load(spark, base_dir, "load_audit").select(*AUDIT_COLUMNS).distinct()

@@ -44,6 +44,19 @@ def table_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("source_table").agg(F.count(F.lit(1)).alias("n"))
 
 
+# Reference SQL of page_requests_plan at the default page size of 1000.
+PAGE_REQUESTS_PLAN_SQL = """
+WITH c AS (SELECT source_table, COUNT(*) AS n FROM api_records GROUP BY source_table),
+     p AS (SELECT source_table, n, unnest(range(1, n // 1000 + 2)) AS g FROM c)
+SELECT source_table,
+       CAST(g AS INTEGER) AS page_num,
+       CAST((g - 1) * 1000 AS BIGINT) AS param_skip,
+       1000 AS param_top,
+       CAST(LEAST(1000, n - (g - 1) * 1000) AS BIGINT) AS n_rows
+FROM p
+"""
+
+
 def page_requests_plan(spark: SparkSession, base_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """The ``$skip``/``$top`` requests of every remote table at one page size."""
     return requests_for_counts(table_counts(load(spark, base_dir, "api_records")), page_size)

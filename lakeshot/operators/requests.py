@@ -87,6 +87,24 @@ def page_fetch_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_fetch_outcomes_of(load(spark, base_dir, "http_exchanges"))
 
 
+# Reference SQL of run_http_health.
+RUN_HTTP_HEALTH_SQL = """
+WITH x AS (SELECT DISTINCT * FROM http_exchanges)
+SELECT
+  run_id,
+  COUNT(*) AS requests,
+  COUNT(*) FILTER (WHERE request_kind = 'token') AS token_requests,
+  COUNT(*) FILTER (WHERE status_code IN (502, 503, 504) AND attempt < 4) AS retried,
+  COALESCE(SUM(CASE WHEN status_code IN (502, 503, 504) AND attempt < 4
+               THEN CAST(pow(2, attempt) AS BIGINT) ELSE 0 END), 0) AS backoff_s,
+  COUNT(*) FILTER (WHERE after_refresh) AS refreshes,
+  COUNT(*) FILTER (WHERE status_code IS NULL) AS no_response,
+  COUNT(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS client_errors
+FROM x
+GROUP BY run_id
+"""
+
+
 def run_http_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: requests, token requests, retried transient errors, back-off,
     token refreshes, requests without response and client errors."""
@@ -102,6 +120,15 @@ def run_http_health(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL of http_status_summary: one row per exchange id, then counts per (table, status).
+HTTP_STATUS_SUMMARY_SQL = """
+WITH x AS (SELECT DISTINCT * FROM http_exchanges)
+SELECT source_table, status_code, COUNT(*) AS n, SUM(elapsed_ms) AS total_ms
+FROM x
+GROUP BY source_table, status_code
+"""
+
+
 def http_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests and time spent per remote table and HTTP status."""
     x = unique_exchanges(load(spark, base_dir, "http_exchanges"))
