@@ -30,6 +30,20 @@ def job_rows(audit: DataFrame, runs: DataFrame) -> DataFrame:
     return audit.distinct().join(runs.select("run_id"), "run_id", "left_semi")
 
 
+# Reference SQL of run_summary.
+RUN_SUMMARY_SQL = """
+WITH j AS (SELECT DISTINCT * FROM load_audit WHERE run_id IN (SELECT run_id FROM job_runs))
+SELECT r.run_id,
+       COUNT(j.run_id) FILTER (WHERE j.statut = 'OK') AS tables_ok,
+       COUNT(j.run_id) FILTER (WHERE j.statut = 'KO') AS tables_ko,
+       COUNT(j.run_id) AS tables_total,
+       (epoch_us(r.ended_at) - epoch_us(r.started_at)) / 1000000.0 AS duration_s,
+       COUNT(j.run_id) FILTER (WHERE j.statut = 'KO') > 0 AS any_failed
+FROM job_runs r LEFT JOIN j ON j.run_id = r.run_id
+GROUP BY r.run_id, r.started_at, r.ended_at
+"""
+
+
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: tables succeeded, failed and in total, duration, any failure."""
     runs = load(spark, base_dir, "job_runs")
@@ -71,6 +85,23 @@ def _loads(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.join(runs.select("run_id", "started_at"), "run_id")
 
 
+# Reference SQL of failure_streaks.
+FAILURE_STREAKS_SQL = """
+WITH j AS (SELECT DISTINCT * FROM load_audit WHERE run_id IN (SELECT run_id FROM job_runs)),
+loads AS (
+  SELECT j.run_id, j.nom_table, COALESCE(bool_or(j.statut = 'KO'), false) AS failed, r.started_at
+  FROM j JOIN job_runs r ON r.run_id = j.run_id
+  GROUP BY j.run_id, j.nom_table, r.started_at
+),
+o AS (SELECT *, row_number() OVER (PARTITION BY nom_table ORDER BY started_at DESC) AS rn FROM loads)
+SELECT nom_table,
+       CAST(COALESCE(MIN(rn) FILTER (WHERE NOT failed), COUNT(*) + 1) - 1 AS INTEGER) AS ko_streak,
+       COUNT(*) AS loads
+FROM o
+GROUP BY nom_table
+"""
+
+
 def failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per table, failed loads in a row counted back from its latest load."""
     loads = _loads(spark, base_dir)

@@ -82,6 +82,25 @@ def page_fetch_outcomes_of(exchanges: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL of page_fetch_outcomes.
+PAGE_FETCH_OUTCOMES_SQL = """
+WITH x AS (SELECT DISTINCT * FROM http_exchanges WHERE request_kind = 'page'),
+g AS (
+  SELECT run_id, source_table, param_skip, param_top,
+         COUNT(*) AS attempts,
+         COUNT(*) FILTER (WHERE after_refresh) AS refreshes,
+         (array_agg(status_code ORDER BY requested_at DESC, exchange_id DESC))[1] AS final_status,
+         COALESCE(SUM(CASE WHEN status_code IN (502, 503, 504) AND attempt < 4
+                      THEN CAST(pow(2, attempt) AS BIGINT) ELSE 0 END), 0) AS backoff_s
+  FROM x
+  GROUP BY run_id, source_table, param_skip, param_top
+)
+SELECT run_id, source_table, param_skip, param_top, attempts, refreshes, final_status, backoff_s,
+       COALESCE(final_status = 200, false) AS succeeded
+FROM g
+"""
+
+
 def page_fetch_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome, attempts, refreshes and back-off of every logged page request."""
     return page_fetch_outcomes_of(load(spark, base_dir, "http_exchanges"))
@@ -218,6 +237,25 @@ def login_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL of page_progress at one report every 20 pages.
+PAGE_PROGRESS_SQL = """
+WITH x AS (SELECT DISTINCT * FROM http_exchanges WHERE request_kind = 'page' AND status_code = 200),
+p AS (
+  SELECT run_id, source_table, n_records, param_top,
+         row_number() OVER w AS page_num,
+         SUM(n_records) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_rows,
+         (epoch_us(requested_at) + CAST(elapsed_ms AS BIGINT) * 1000
+          - MIN(epoch_us(requested_at)) OVER (PARTITION BY run_id, source_table)) / 1000000.0 AS elapsed_s
+  FROM x
+  WINDOW w AS (PARTITION BY run_id, source_table ORDER BY requested_at, exchange_id)
+)
+SELECT run_id, source_table, CAST(page_num AS INTEGER) AS page_num, n_records,
+       CAST(cumulative_rows AS BIGINT) AS cumulative_rows, elapsed_s
+FROM p
+WHERE page_num = 1 OR page_num % 20 = 0 OR n_records < param_top
+"""
+
+
 def page_progress(spark: SparkSession, base_dir: str, every: int = 20) -> DataFrame:
     """Running rows and elapsed time per load, reported on page 1, every
     ``every``-th page and the final short page; filtered after the sums."""
