@@ -24,17 +24,34 @@ def brute_chunks(sizes, limit):
     return out
 
 
+def walk_in_batches(sizes, limit, cuts):
+    """Chunks of one table fed to the streaming walk in batches split at ``cuts``."""
+    import numpy as np
+
+    walk, out = staging.ChunkWalk("t", limit), []
+    edges = [0, *sorted(c for c in cuts if 0 < c < len(sizes)), len(sizes)]
+    for a, b in zip(edges, edges[1:]):
+        if b > a:
+            walk.feed(np.arange(a, b, dtype=np.int64), np.asarray(sizes[a:b], dtype=np.int64), out)
+    walk.close(out)
+    return [(first, last) for _, _, first, last, _, _ in out]
+
+
 def test_example_from_the_rule():
     ids = []
-    for k, (a, b) in enumerate(staging.chunk_bounds([6] * 6, 10)):
+    for k, (a, b) in enumerate(walk_in_batches([6] * 6, 10, [])):
         ids += [k] * (b - a + 1)
     assert ids == [0, 0, 1, 1, 2, 2]
 
 
-@given(st.lists(st.integers(min_value=1, max_value=50), max_size=200), st.integers(min_value=1, max_value=120))
+@given(
+    st.lists(st.integers(min_value=1, max_value=50), max_size=200),
+    st.integers(min_value=1, max_value=120),
+    st.lists(st.integers(min_value=0, max_value=200), max_size=6),
+)
 @settings(max_examples=300)
-def test_chunk_bounds_match_the_walk(sizes, limit):
-    assert staging.chunk_bounds(sizes, limit) == brute_chunks(sizes, limit)
+def test_streaming_walk_matches_the_rule(sizes, limit, cuts):
+    assert walk_in_batches(sizes, limit, cuts) == brute_chunks(sizes, limit)
 
 
 def test_positions_are_dense_and_ordered(spark):
