@@ -7,7 +7,8 @@ group spreads over many ordered ranges), sorted within each range, and
 numbered locally with ``monotonically_increasing_id`` (whose upper bits are the
 range index).  A small table of row counts per (range, group) gives each range
 its starting position; it has at most one row per range and group boundary,
-so it is broadcast.  Everything stays in the JVM.
+so adaptive execution broadcasts it from its measured size.  Everything stays
+in the JVM.
 
 The numbered rows are checkpointed to the cluster's checkpoint folder before
 the counts are taken: the range boundaries come from sampling, and both uses
@@ -45,5 +46,7 @@ def with_positions(df: DataFrame, group: str, order: list[str], out: str = "row_
         F.col(group).alias("_g"),
         (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
     )
-    j = tagged.join(F.broadcast(starts), (tagged["_range"] == starts["_range"]) & tagged[group].eqNullSafe(starts["_g"]))
+    # At most one row per range and group boundary; AQE broadcasts it from its
+    # measured size, and falls back to a shuffle join if the grouping is fine.
+    j = tagged.join(starts, (tagged["_range"] == starts["_range"]) & tagged[group].eqNullSafe(starts["_g"]))
     return j.select(*[tagged[c] for c in df.columns], (F.col("_idx") + F.col("_shift")).alias(out))
