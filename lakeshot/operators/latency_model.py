@@ -24,7 +24,7 @@ FEATURES = ("n_records", "param_top")
 
 
 def latency_examples(exchanges: DataFrame) -> DataFrame:
-    pages = unique_exchanges(exchanges).where((F.col("request_kind") == "page") & (F.col("status_code") == 200))
+    pages = unique_exchanges(exchanges.where((F.col("request_kind") == "page") & (F.col("status_code") == 200)))
     return pages.select(
         "exchange_id",
         "source_table",

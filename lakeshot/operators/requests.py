@@ -20,7 +20,12 @@ MAX_RETRIES = 4
 
 
 def unique_exchanges(exchanges: DataFrame) -> DataFrame:
-    """One row per exchange id (copies shipped twice are identical)."""
+    """One row per exchange id (copies shipped twice are identical).
+
+    Copies are identical, so a filter keeps or drops all copies of an id
+    together: callers filter first, which lets the predicate reach the parquet
+    scan and shrinks the deduplicating shuffle.
+    """
     return exchanges.dropDuplicates(["exchange_id"])
 
 
@@ -35,7 +40,7 @@ def _backoff_seconds() -> F.Column:
 
 def page_outcomes(exchanges: DataFrame) -> DataFrame:
     """Per (run, table): the latest page request and the rows of successful pages."""
-    pages = unique_exchanges(exchanges).where(F.col("request_kind") == "page")
+    pages = unique_exchanges(exchanges.where(F.col("request_kind") == "page"))
     last = F.max(
         F.struct(
             F.col("requested_at").alias("at"),
@@ -62,7 +67,7 @@ def page_outcomes(exchanges: DataFrame) -> DataFrame:
 
 def page_fetch_outcomes_of(exchanges: DataFrame) -> DataFrame:
     """Replay of the retry and token-refresh rule for every page request."""
-    pages = unique_exchanges(exchanges).where(F.col("request_kind") == "page")
+    pages = unique_exchanges(exchanges.where(F.col("request_kind") == "page"))
     g = pages.groupBy("run_id", "source_table", "param_skip", "param_top").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("after_refresh")).alias("refreshes"),
@@ -160,7 +165,7 @@ def http_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def truncation_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loads whose page size exceeded the server's cap, so the first short
     page ended the table early."""
-    x = unique_exchanges(load(spark, base_dir, "http_exchanges")).where(F.col("request_kind") == "page")
+    x = unique_exchanges(load(spark, base_dir, "http_exchanges").where(F.col("request_kind") == "page"))
     # page_caps has one row per remote table and does not grow with the data.
     caps = F.broadcast(load(spark, base_dir, "page_caps").where(F.col("server_cap").isNotNull()))
     over = x.join(caps.select("source_table", "server_cap"), "source_table").where(
@@ -177,12 +182,13 @@ def truncation_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_size_recommendation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per table, the page size with the lowest fetch time per record on full pages."""
-    x = unique_exchanges(load(spark, base_dir, "http_exchanges"))
-    full = x.where(
-        (F.col("request_kind") == "page")
-        & (F.col("status_code") == 200)
-        & (F.col("param_top") > 0)
-        & (F.col("n_records") == F.col("param_top"))
+    full = unique_exchanges(
+        load(spark, base_dir, "http_exchanges").where(
+            (F.col("request_kind") == "page")
+            & (F.col("status_code") == 200)
+            & (F.col("param_top") > 0)
+            & (F.col("n_records") == F.col("param_top"))
+        )
     )
     per_top = full.groupBy("source_table", "param_top").agg(
         F.avg(F.col("elapsed_ms") / F.col("param_top")).alias("ms_per_record"),
@@ -203,8 +209,9 @@ def fetch_latency_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
     ``percentile_approx`` keeps a bounded sketch per group, so a hot table does
     not gather its values in one task; the rank error is at most n/accuracy.
     """
-    x = unique_exchanges(load(spark, base_dir, "http_exchanges"))
-    ok = x.where((F.col("request_kind") == "page") & (F.col("status_code") == 200))
+    ok = unique_exchanges(
+        load(spark, base_dir, "http_exchanges").where((F.col("request_kind") == "page") & (F.col("status_code") == 200))
+    )
     return ok.groupBy("source_table").agg(
         F.percentile_approx("elapsed_ms", 0.5, accuracy).cast("int").alias("p50"),
         F.percentile_approx("elapsed_ms", 0.95, accuracy).cast("int").alias("p95"),
@@ -259,8 +266,9 @@ WHERE page_num = 1 OR page_num % 20 = 0 OR n_records < param_top
 def page_progress(spark: SparkSession, base_dir: str, every: int = 20) -> DataFrame:
     """Running rows and elapsed time per load, reported on page 1, every
     ``every``-th page and the final short page; filtered after the sums."""
-    x = unique_exchanges(load(spark, base_dir, "http_exchanges"))
-    ok = x.where((F.col("request_kind") == "page") & (F.col("status_code") == 200))
+    ok = unique_exchanges(
+        load(spark, base_dir, "http_exchanges").where((F.col("request_kind") == "page") & (F.col("status_code") == 200))
+    )
     ordered = Window.partitionBy("run_id", "source_table").orderBy("requested_at", "exchange_id")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     p = ok.select(
