@@ -23,6 +23,19 @@ from pyspark.sql import functions as F
 from lakeshot.session import checkpoint_root
 
 _LOCAL_BITS = 33
+TARGET_RANGE_BYTES = 256 * 1024 * 1024
+
+
+def range_count(df: DataFrame, target_bytes: int = TARGET_RANGE_BYTES) -> int:
+    """Ranges for ``df``: its estimated size over ``target_bytes``, at least the
+    session's shuffle partitions (the optimizer's estimate of the scan)."""
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate: keep the session's partition count
+        return floor
+    return max(floor, -(-size // target_bytes))
 
 
 def with_positions(df: DataFrame, group: str, order: list[str], out: str = "row_pos", num_ranges: int | None = None) -> DataFrame:
@@ -31,7 +44,7 @@ def with_positions(df: DataFrame, group: str, order: list[str], out: str = "row_
     positions in an arbitrary order among themselves."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_ranges or range_count(df)
     ranged = df.repartitionByRange(n, group, *order).sortWithinPartitions(group, *order)
     mid = F.monotonically_increasing_id()
     tagged = ranged.select(
