@@ -24,6 +24,7 @@ from lakeshot.session import checkpoint_root
 
 _LOCAL_BITS = 33
 TARGET_RANGE_BYTES = 256 * 1024 * 1024
+MAX_RANGES = 1_000_000
 
 
 def range_count(df: DataFrame, target_bytes: int = TARGET_RANGE_BYTES) -> int:
@@ -35,7 +36,9 @@ def range_count(df: DataFrame, target_bytes: int = TARGET_RANGE_BYTES) -> int:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:  # no estimate: keep the session's partition count
         return floor
-    return max(floor, -(-size // target_bytes))
+    if size >= 1 << 62:  # the optimizer's "unknown size"
+        return floor
+    return int(min(MAX_RANGES, max(floor, -(-size // target_bytes))))
 
 
 def with_positions(df: DataFrame, group: str, order: list[str], out: str = "row_pos", num_ranges: int | None = None) -> DataFrame:
