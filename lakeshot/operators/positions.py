@@ -23,22 +23,6 @@ from pyspark.sql import functions as F
 from lakeshot.session import checkpoint_root
 
 _LOCAL_BITS = 33
-TARGET_RANGE_BYTES = 256 * 1024 * 1024
-MAX_RANGES = 1_000_000
-
-
-def range_count(df: DataFrame, target_bytes: int = TARGET_RANGE_BYTES) -> int:
-    """Ranges for ``df``: its estimated size over ``target_bytes``, at least the
-    session's shuffle partitions (the optimizer's estimate of the scan)."""
-    spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no estimate: keep the session's partition count
-        return floor
-    if size >= 1 << 62:  # the optimizer's "unknown size"
-        return floor
-    return int(min(MAX_RANGES, max(floor, -(-size // target_bytes))))
 
 
 def with_positions(df: DataFrame, group: str, order: list[str], out: str = "row_pos", num_ranges: int | None = None) -> DataFrame:
@@ -47,8 +31,13 @@ def with_positions(df: DataFrame, group: str, order: list[str], out: str = "row_
     positions in an arbitrary order among themselves."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_ranges or range_count(df)
-    ranged = df.repartitionByRange(n, group, *order).sortWithinPartitions(group, *order)
+    # Without an explicit count, the shuffle starts from the session's initial
+    # partition count and adaptive execution merges neighbouring ranges to the
+    # advisory size from the shuffle's measured statistics, keeping their order
+    # (and the numbering below).  Size the initial count for the data on a
+    # cluster (spark.sql.adaptive.coalescePartitions.initialPartitionNum).
+    ranged = df.repartitionByRange(*([num_ranges] if num_ranges else []), group, *order)
+    ranged = ranged.sortWithinPartitions(group, *order)
     mid = F.monotonically_increasing_id()
     tagged = ranged.select(
         "*",
