@@ -117,6 +117,67 @@ def failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL of changed_records.
+CHANGED_RECORDS_SQL = """
+WITH j AS (SELECT DISTINCT * FROM load_audit WHERE run_id IN (SELECT run_id FROM job_runs)),
+loads AS (
+  SELECT j.run_id, j.nom_table, r.started_at,
+         COALESCE(bool_or(j.statut = 'OK'), false) AS any_ok,
+         COALESCE(bool_or(j.statut = 'KO'), false) AS any_ko
+  FROM j JOIN job_runs r ON r.run_id = j.run_id
+  GROUP BY j.run_id, j.nom_table, r.started_at
+),
+last_ok AS (
+  SELECT nom_table AS source_table, MAX(started_at) AS last_ok_start
+  FROM loads WHERE any_ok AND NOT any_ko
+  GROUP BY nom_table
+)
+SELECT a.source_table, l.last_ok_start,
+       COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE l.last_ok_start IS NULL OR a.updated_at IS NULL
+                              OR a.updated_at > l.last_ok_start) AS n_changed,
+       COUNT(*) FILTER (WHERE a.updated_at IS NULL) AS n_undated
+FROM api_records a LEFT JOIN last_ok l ON l.source_table = a.source_table
+GROUP BY a.source_table, l.last_ok_start
+"""
+
+
+def changed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per remote table, the records an incremental load would fetch.
+
+    The cut-off is the start of the latest run whose load of the table
+    succeeded (an OK row and no KO row in that run).  Records modified after
+    it, records without a modification time, and every record of a table never
+    loaded successfully count as changed.  The cut-offs are one row per table
+    name, so adaptive execution broadcasts them once their size is measured
+    and falls back to a shuffle join otherwise; the records are then counted
+    per table with map-side partial aggregation.
+    """
+    runs = load(spark, base_dir, "job_runs")
+    jr = job_rows(load(spark, base_dir, "load_audit"), runs)
+    loads = (
+        jr.groupBy("run_id", "nom_table")
+        .agg(
+            F.coalesce(F.max(_status_is("OK")), F.lit(False)).alias("any_ok"),
+            F.coalesce(F.max(_status_is("KO")), F.lit(False)).alias("any_ko"),
+        )
+        .join(runs.select("run_id", "started_at"), "run_id")
+    )
+    cutoffs = (
+        loads.where(F.col("any_ok") & ~F.col("any_ko"))
+        .groupBy(F.col("nom_table").alias("source_table"))
+        .agg(F.max("started_at").alias("last_ok_start"))
+    )
+    records = load(spark, base_dir, "api_records").select("source_table", "updated_at")
+    j = records.join(cutoffs, "source_table", "left")
+    updated, cutoff = F.col("updated_at"), F.col("last_ok_start")
+    return j.groupBy("source_table", "last_ok_start").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(cutoff.isNull() | updated.isNull() | (updated > cutoff)).alias("n_changed"),
+        F.count_if(updated.isNull()).alias("n_undated"),
+    )
+
+
 def table_size_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count of each table per run and its change since the previous successful load."""
     runs = load(spark, base_dir, "job_runs")
