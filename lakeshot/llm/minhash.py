@@ -8,9 +8,9 @@ so even short documents fill every coordinate, and two sketches agree in a share
 of their bins that is concentrated around the documents' Jaccard similarity.
 
 Documents with equal shingle sets are one class from then on. Classes meet in
-bands of their sketches, are first compared with one pivot per band, and only
+bands of their sketches, are first compared with a few pivots per band, and only
 classes that stay apart in a band are compared further; every link is confirmed
-on the full shingle sets. So a group of any size needs about one comparison per
+on the full shingle sets. So a group of any size needs a few comparisons per
 member, not one per pair, and no link between different groups is lost.
 """
 
@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 BINS = 256
 BANDS, BAND_ROWS = 32, 4
+#: Members of a band that all others are compared with before any other pairs are.
+PIVOTS = 8
 #: Sketches of a pair at the threshold agree in 208 of 256 two-bit values on average;
 #: fewer than 180 has a probability below one in a hundred thousand.
 LEAST_AGREEING = 180
@@ -116,13 +118,22 @@ def _alike(a: str, b: str) -> Column:
     return sizes & (differing <= BINS - LEAST_AGREEING)
 
 
+def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Full shingle sets (id, shingles) of the documents whose doc_id is in ``ids``."""
+    return docs.join(ids, "doc_id", "left_semi").mapInArrow(_set_batches, "id long, shingles array<long>").checkpoint()
+
+
+def _linked(a: str, b: str) -> Column:
+    """Whether two full shingle sets are similar enough."""
+    shared = F.size(F.array_intersect(a, b))
+    return shared * 100 >= (F.size(a) + F.size(b) - shared) * PERCENT
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(needed, "doc_id", "left_semi").mapInArrow(_set_batches, "id long, shingles array<long>").checkpoint()
+    """The pairs (a, b) that are links."""
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(shared * 100 >= (F.size("set_a") + F.size("set_b") - shared) * PERCENT).select("a", "b")
+    return both.where(_linked("set_a", "set_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -154,19 +165,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = pairs.where("a < b").distinct().join(profile.alias("x"), F.col("a") == F.col("x.doc_id")).join(profile.alias("y"), F.col("b") == F.col("y.doc_id"))
         return pairs.where(_alike("x", "y")).select("a", "b")
 
-    links = _confirmed(alike(shared.select("a", "b")).checkpoint(), docs).checkpoint()
+    tried = alike(shared.select("a", "b")).checkpoint()
+    links = _confirmed(tried, docs).checkpoint()
     groups = components(links)
 
-    # What a band still holds apart: members outside the group of its pivot meet all others of other groups.
-    placed = shared.join(groups.toDF("b", "group_b"), "b", "left").join(groups.toDF("a", "group_a"), "a", "left")
-    placed = placed.select("band", "b", F.coalesce("group_b", "b").alias("own"), F.coalesce("group_a", "a").alias("pivot")).checkpoint()
-    outside = placed.where("own <> pivot")
-    left, right = outside.join(profile.withColumnRenamed("doc_id", "b"), "b").alias("x"), placed.join(profile.withColumnRenamed("doc_id", "b"), "b").alias("y")
-    apart = left.join(right, (F.col("x.band") == F.col("y.band")) & (F.col("x.own") != F.col("y.own")) & _alike("x", "y"))
-    rest = apart.select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct().join(alike(shared.select("a", "b")), ["a", "b"], "left_anti").checkpoint()
+    def placed() -> DataFrame:
+        """Members of shared bands with the group they are in by now, where a band still holds several."""
+        own = shared.select("band", "b").join(groups.toDF("b", "own"), "b", "left").withColumn("own", F.coalesce("own", "b"))
+        several = own.groupBy("band").agg(F.min("own").alias("pivot"), F.max("own").alias("last")).where("pivot < last").drop("last")
+        return own.join(several, "band").checkpoint()
+
+    # Further pivots, the same few members in all bands of a group, bring together what the first one missed.
+    rest = placed()
     if not rest.isEmpty():
-        links = links.union(_confirmed(rest, docs)).checkpoint()
+        more = rest.groupBy("band").agg(F.array_distinct(F.array(*[F.min_by(F.struct("b", "own"), F.xxhash64("b", F.lit(k))) for k in range(PIVOTS)])).alias("pivots"))
+        pairs = rest.join(more.select("band", F.explode("pivots").alias("to")), "band").where(F.col("own") != F.col("to.own"))
+        fresh = alike(pairs.select(F.least("b", "to.b").alias("a"), F.greatest("b", "to.b").alias("b"))).join(tried, ["a", "b"], "left_anti").checkpoint()
+        tried = tried.union(fresh)
+        links = links.union(_confirmed(fresh, docs)).checkpoint()
         groups = components(links)
+        rest = placed()
+
+    # What a band still holds apart: members outside the band's first group meet all others of other
+    # groups, each pair in the first band that it shares. The sets come along, so that only links are
+    # ever written, however many members just miss the threshold.
+    if not rest.isEmpty():
+        sides = rest.join(reps.select(F.col("doc_id").alias("b"), "n_shingles", "bits", "bands"), "b")
+        sides = sides.join(_sets(docs, rest.select(F.col("b").alias("doc_id")).distinct()).withColumnRenamed("id", "b"), "b")
+        first_shared = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), True)
+        once = F.element_at("x.bands", first_shared.cast("int")) == F.col("x.band")
+        left, right = sides.where("own <> pivot").alias("x"), sides.alias("y")
+        apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.own") != F.col("y.own")) & _alike("x", "y") & once & _linked("x.shingles", "y.shingles")
+        last = left.join(right, apart).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).checkpoint()
+        if not last.isEmpty():
+            groups = components(links.union(last))
 
     members = sketched.select("doc_id", "n_shingles", "set_1", "set_2").join(classes, ["set_1", "set_2", "n_shingles"])
     members = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "rep").alias("component_id"))
