@@ -85,7 +85,7 @@ def copied_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         own = runs.where((F.col("lines") >= length) & (F.col("lines") < 2 * length)).withColumn("second", F.col("line") + F.col("lines") - length)
         own = own.join(ranks.withColumnRenamed("rank", "head"), ["doc_id", "line"]).join(ranks.toDF("doc_id", "second", "tail"), ["doc_id", "second"])
         own = own.select("lines", "head", "tail", F.struct("doc_id", "line").alias("place"), F.col("lines").alias("size"))
-        found.append(_ranked(own, "head", "tail", "lines").where("place > rank").select("place.doc_id", "place.line", F.col("size").alias("lines")))
+        found.append(_ranked(own, "head", "tail", "lines").where("place > rank").select("place.doc_id", "place.line", F.col("size").alias("lines")).checkpoint())
         if 2 * length <= longest:
             after = ranks.select("doc_id", (F.col("line") - length).alias("line"), F.col("rank").alias("tail"))
             double = ranks.withColumnRenamed("rank", "head").join(after, ["doc_id", "line"])
