@@ -156,47 +156,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     reps = sketched.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     profile = reps.select("doc_id", "n_shingles", "bits")
 
-    # Bands that several classes share; the pivot of a band is its smallest class.
+    # Bands that several classes share, with their pivots: the smallest class, and the same few others
+    # in all bands of a group.
     banded = reps.select(F.col("doc_id").alias("b"), F.explode("bands").alias("band"))
-    pivots = banded.groupBy("band").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last").drop("last")
-    shared = banded.join(pivots, "band").checkpoint()
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where("a < b").distinct().join(profile.alias("x"), F.col("a") == F.col("x.doc_id")).join(profile.alias("y"), F.col("b") == F.col("y.doc_id"))
-        return pairs.where(_alike("x", "y")).select("a", "b")
-
-    tried = alike(shared.select("a", "b")).checkpoint()
-    links = _confirmed(tried, docs).checkpoint()
+    chosen = [F.min("b"), *[F.min_by("b", F.xxhash64("b", F.lit(k))) for k in range(PIVOTS - 1)]]
+    pivots = banded.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("pivots"), F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
+    shared = banded.join(pivots.select("band", "pivots"), "band").checkpoint()
+    pairs = shared.select("b", F.explode("pivots").alias("to")).where("b <> to").select(F.least("b", "to").alias("a"), F.greatest("b", "to").alias("b")).distinct()
+    pairs = pairs.join(profile.alias("x"), F.col("a") == F.col("x.doc_id")).join(profile.alias("y"), F.col("b") == F.col("y.doc_id")).where(_alike("x", "y"))
+    links = _confirmed(pairs.select("a", "b").checkpoint(), docs).checkpoint()
     groups = components(links)
 
-    def placed() -> DataFrame:
-        """Members of shared bands with the group they are in by now, where a band still holds several."""
-        own = shared.select("band", "b").join(groups.toDF("b", "own"), "b", "left").withColumn("own", F.coalesce("own", "b"))
-        several = own.groupBy("band").agg(F.min("own").alias("pivot"), F.max("own").alias("last")).where("pivot < last").drop("last")
-        return own.join(several, "band").checkpoint()
-
-    # Further pivots, the same few members in all bands of a group, bring together what the first one missed.
-    rest = placed()
-    if not rest.isEmpty():
-        more = rest.groupBy("band").agg(F.array_distinct(F.array(*[F.min_by(F.struct("b", "own"), F.xxhash64("b", F.lit(k))) for k in range(PIVOTS)])).alias("pivots"))
-        pairs = rest.join(more.select("band", F.explode("pivots").alias("to")), "band").where(F.col("own") != F.col("to.own"))
-        fresh = alike(pairs.select(F.least("b", "to.b").alias("a"), F.greatest("b", "to.b").alias("b"))).join(tried, ["a", "b"], "left_anti").checkpoint()
-        tried = tried.union(fresh)
-        links = links.union(_confirmed(fresh, docs)).checkpoint()
-        groups = components(links)
-        rest = placed()
-
     # What a band still holds apart: members outside the band's first group meet all others of other
-    # groups, each pair in the first band that it shares. The sets come along, so that only links are
-    # ever written, however many members just miss the threshold.
-    if not rest.isEmpty():
-        sides = rest.join(reps.select(F.col("doc_id").alias("b"), "n_shingles", "bits", "bands"), "b")
-        sides = sides.join(_sets(docs, rest.select(F.col("b").alias("doc_id")).distinct()).withColumnRenamed("id", "b"), "b")
-        first_shared = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), True)
-        once = F.element_at("x.bands", first_shared.cast("int")) == F.col("x.band")
-        left, right = sides.where("own <> pivot").alias("x"), sides.alias("y")
-        apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.own") != F.col("y.own")) & _alike("x", "y") & once & _linked("x.shingles", "y.shingles")
-        last = left.join(right, apart).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).checkpoint()
+    # groups. Only those with a possible partner take part, and their sets come along, so that nothing
+    # but links is ever written, however many members just miss the threshold.
+    own = shared.select("band", "b").join(groups.toDF("b", "own"), "b", "left").withColumn("own", F.coalesce("own", "b"))
+    several = own.groupBy("band").agg(F.min("own").alias("pivot"), F.max("own").alias("last")).where("pivot < last").drop("last")
+    sides = own.join(several, "band").join(profile.withColumnRenamed("doc_id", "b"), "b").checkpoint()
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.own") != F.col("y.own")) & _alike("x", "y")
+    outside = sides.where("own <> pivot").alias("x").join(sides.alias("y"), apart, "left_semi").checkpoint()
+    if not outside.isEmpty():
+        others = sides.alias("x").join(outside.alias("y"), apart, "left_semi").checkpoint()
+        sets = _sets(docs, outside.select("b").union(others.select("b")).distinct().toDF("doc_id")).withColumnRenamed("id", "b")
+        met = outside.join(sets, "b").alias("x").join(others.join(sets, "b").alias("y"), apart & _linked("x.shingles", "y.shingles"))
+        last = met.select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).checkpoint()
         if not last.isEmpty():
             groups = components(links.union(last))
 
