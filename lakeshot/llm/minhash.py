@@ -161,8 +161,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     banded = reps.select(F.col("doc_id").alias("b"), F.explode("bands").alias("band"))
     chosen = [F.min("b"), *[F.min_by("b", F.xxhash64("b", F.lit(k))) for k in range(PIVOTS - 1)]]
     pivots = banded.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("pivots"), F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
-    shared = banded.join(pivots.select("band", "pivots"), "band").checkpoint()
-    pairs = shared.select("b", F.explode("pivots").alias("to")).where("b <> to").select(F.least("b", "to").alias("a"), F.greatest("b", "to").alias("b")).distinct()
+    shared = banded.join(pivots.select("band"), "band").checkpoint()
+    pairs = banded.join(pivots.select("band", "pivots"), "band").select("b", F.explode("pivots").alias("to")).where("b <> to").select(F.least("b", "to").alias("a"), F.greatest("b", "to").alias("b")).distinct()
     pairs = pairs.join(profile.alias("x"), F.col("a") == F.col("x.doc_id")).join(profile.alias("y"), F.col("b") == F.col("y.doc_id")).where(_alike("x", "y"))
     links = _confirmed(pairs.select("a", "b").checkpoint(), docs).checkpoint()
     groups = components(links)
@@ -172,7 +172,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # but links is ever written, however many members just miss the threshold.
     own = shared.select("band", "b").join(groups.toDF("b", "own"), "b", "left").withColumn("own", F.coalesce("own", "b"))
     several = own.groupBy("band").agg(F.min("own").alias("pivot"), F.max("own").alias("last")).where("pivot < last").drop("last")
-    sides = own.join(several, "band").join(profile.withColumnRenamed("doc_id", "b"), "b").checkpoint()
+    sides = own.join(several, "band").checkpoint().join(profile.withColumnRenamed("doc_id", "b"), "b")
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.own") != F.col("y.own")) & _alike("x", "y")
     outside = sides.where("own <> pivot").alias("x").join(sides.alias("y"), apart, "left_semi").checkpoint()
     if not outside.isEmpty():

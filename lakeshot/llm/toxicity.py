@@ -97,32 +97,33 @@ def _votes(sample: DataFrame, table: np.ndarray) -> DataFrame:
     return sample.mapInArrow(vote, "toxic int, fired array<int>")
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
-    """Posterior probability of the toxic class for each row of 0/1 ``votes``."""
-    votes = votes.astype(np.float32)
+def label_model(votes: np.ndarray, labels: np.ndarray, count: np.ndarray, rounds: int = 10) -> np.ndarray:
+    """Posterior probability of the toxic class for each row of 0/1 ``votes``, which stands for ``count`` texts."""
     posterior = np.where(labels > 0, 0.95, 0.05).astype(np.float32)
     for _ in range(rounds):
-        p, q = posterior.sum() + 1, (1 - posterior).sum() + 1
-        on_toxic, on_clean = (posterior @ votes + 0.1) / (p + 1), ((1 - posterior) @ votes + 0.1) / (q + 1)
+        toxic, clean = count * posterior, count * (1 - posterior)
+        p, q = toxic.sum() + 1, clean.sum() + 1
+        on_toxic, on_clean = (toxic @ votes + 0.1) / (p + 1), (clean @ votes + 0.1) / (q + 1)
         # Voters that fire together more than the class explains share one voice.
         rest = votes - np.outer(posterior, on_toxic) - np.outer(1 - posterior, on_clean)
+        rest *= np.sqrt(count)[:, None]
         scale = np.sqrt((rest**2).sum(axis=0)) + 1e-6
         together = np.abs(rest.T @ rest) / np.outer(scale, scale)
         voice = 1 / np.maximum(1, np.where(together > 0.2, together, 0).sum(axis=1))
         fires, silent = np.log(on_toxic / on_clean), np.log((1 - on_toxic) / (1 - on_clean))
-        right = np.clip([(posterior @ labels) / p, ((1 - posterior) @ (1 - labels)) / q], 0.9, 0.99)
+        right = np.clip([(toxic @ labels) / p, (clean @ (1 - labels)) / q], 0.9, 0.99)
         given = np.where(labels > 0, np.log(right[0] / (1 - right[1])), np.log((1 - right[0]) / right[1]))
         odds = np.log(p / q) + given + votes @ (voice * (fires - silent)) + (voice * silent).sum()
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, rounds: int = 500, penalty: float = 1e-4) -> np.ndarray:
+def fit_linear(features: np.ndarray, target: np.ndarray, count: np.ndarray, rounds: int = 500, penalty: float = 1e-4) -> np.ndarray:
     """Logistic regression on soft labels; the last weight is the intercept."""
     x = np.hstack([features, np.ones((len(features), 1), dtype=np.float32)]).astype(np.float32)
     weights, square = np.zeros(x.shape[1], dtype=np.float32), np.full(x.shape[1], 1e-8, dtype=np.float32)
     for _ in range(rounds):
-        slope = x.T @ (1 / (1 + np.exp(-(x @ weights))) - target) / len(x)
+        slope = x.T @ (count * (1 / (1 + np.exp(-(x @ weights))) - target)) / count.sum()
         slope[:-1] += penalty * weights[:-1]
         square += slope**2
         weights -= 0.5 * slope / np.sqrt(square)
@@ -155,12 +156,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ma
     worth = np.where(odds >= np.log(LEAST_LIFT), counts[1] * odds, 0)
     best = np.argsort(-worth, kind="stable")[:max_voters]
     table = np.sort(table[best[worth[best] > 0]])
-    rows = _votes(sample, table).collect()
+    rows = _votes(sample, table).groupBy("toxic", "fired").count().collect()
     votes = np.zeros((len(rows), len(table)), dtype=np.float32)
     for k, r in enumerate(rows):
         votes[k, r.fired] = 1
-    posterior = label_model(votes, np.array([r.toxic for r in rows], dtype=np.float32))
-    return table, fit_linear(votes, posterior)
+    labels, count = (np.array([r[k] for r in rows], dtype=np.float32) for k in ("toxic", "count"))
+    return table, fit_linear(votes, label_model(votes, labels, count), count)
 
 
 def scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
