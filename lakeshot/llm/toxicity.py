@@ -174,7 +174,7 @@ def scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
         for chunk in texts.chunks(text) if len(table) else ():
             owners, fired = lookup.hits(chunk)
             out[chunk.first : chunk.first + len(chunk)] += np.bincount(owners, weights[fired], minlength=len(chunk))
-        return pa.array(1 / (1 + np.exp(-np.maximum(out, -700))))
+        return pa.array(np.exp(-np.logaddexp(0, -out)))
 
     scored = F.arrow_udf(score, "double")
     return lambda text: scored(F.encode(text, "UTF-8"))
