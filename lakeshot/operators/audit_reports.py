@@ -81,7 +81,7 @@ def _loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (run, table) load with whether it failed and when the run started."""
     runs = load(spark, base_dir, "job_runs")
     jr = job_rows(load(spark, base_dir, "load_audit"), runs)
-    loads = jr.groupBy("run_id", "nom_table").agg(F.max(_status_is("KO")).alias("failed"))
+    loads = jr.groupBy("run_id", "nom_table").agg(F.coalesce(F.max(_status_is("KO")), F.lit(False)).alias("failed"))
     return loads.join(runs.select("run_id", "started_at"), "run_id")
 
 

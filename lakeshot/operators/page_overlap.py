@@ -30,9 +30,10 @@ def repeated_neighbours(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(pairs, sizes)``: ``pairs`` has ``source_table`` and ``pos`` (the
     first of the two positions); ``sizes`` has ``source_table`` and ``n_rows``.
-    Null payloads count as equal to each other."""
-    rows = records.select("source_table", "row_offset", "payload", "updated_at").distinct()
-    numbered = with_positions(rows, "source_table", ["row_offset", "payload", "updated_at"], out="pos")
+    Rows served twice keep both positions; payloads are compared by digest, and null
+    payloads count as equal to each other."""
+    rows = records.select("source_table", "row_offset", F.sha2("payload", 256).alias("payload"))
+    numbered = with_positions(rows, "source_table", ["row_offset", "payload"], out="pos")
     sizes = numbered.groupBy("source_table").agg(F.count(F.lit(1)).alias("n_rows"))
     left = numbered.select("source_table", "pos", "payload")
     right = numbered.select(

@@ -1,5 +1,6 @@
 """Chunking, positions and staged files against brute-force versions."""
 
+import json
 import os
 
 from hypothesis import given, settings
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeshot.operators.positions import with_positions
-from lakeshot.plans import staging
+from lakeshot.plans import ingest, staging
 from lakeshot.session import new_work_dir
 
 
@@ -100,4 +101,24 @@ def test_case_variants_across_records_read_as_one_column(spark):
     schema = staging.infer_table_schema(spark, out, "t")
     assert sorted(f.name.lower() for f in schema.fields) == ["a", "code"]
     assert dict((f.name, f.dataType.simpleString()) for f in schema.fields)["a"] == "double"
-    assert staging.read_staged_table(spark, out, "t").count() == 2
+    rows = staging.read_staged_table(spark, out, "t").collect()
+    assert sorted((r[schema.fieldNames().index("Code")], r["a"]) for r in rows) == [(1, 1.0), (2, 2.5)]
+
+
+def test_spellings_of_different_types_keep_their_values(spark):
+    # Made-up records whose spellings of one key hold a number, a text and an object.
+    rows = [("t", 0, '{"Status": 7}'), ("t", 1, '{"status": "open"}'), ("t", 2, '{"STATUS": {"a": 1}}')]
+    out = new_work_dir(spark, "test_infer")
+    staging.stage(spark.createDataFrame(rows, "source_table string, row_offset long, payload string"), out, ["t"])
+    assert sorted(r[0] for r in staging.read_staged_table(spark, out, "t").collect()) == ["7", "open", '{"a":1}']
+
+
+def test_snapshot_has_one_line_per_record(spark):
+    # Made-up records: pretty-printed objects and values that are no objects.
+    values = ['{\n  "a": 1,\r\n  "b": "x y"\n}', "[]", "null", "42", '[{"a": 5}, {"a": 6}]', '{"a": 2}']
+    records = spark.createDataFrame(list(enumerate(values)), "row_pos long, value string")
+    base = new_work_dir(spark, "test_lines") + "/"
+    path, n = ingest.load_one_table(spark, records, "t", base)
+    lines = [{k: v for k, v in json.loads(r[0]).items() if v is not None} for r in spark.read.text(path).collect()]
+    assert n == len(lines) == len(values)
+    assert sorted(map(str, lines)) == sorted(map(str, [{"a": 1, "b": "x y"}, {"a": 2}, {}, {}, {}, {}]))
