@@ -157,12 +157,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profile = reps.select("doc_id", "n_shingles", "bits")
 
     # Bands that several classes share, with their pivots: the smallest class, and the same few others
-    # in all bands of a group.
+    # in all bands of a group. Most bands have one class, and drop out before pivots are sought.
     banded = reps.select(F.col("doc_id").alias("b"), F.explode("bands").alias("band"))
+    several = banded.groupBy("band").agg(F.min("b").alias("first"), F.max("b").alias("last")).where("first < last")
+    shared = banded.join(several.select("band"), "band").checkpoint()
     chosen = [F.min("b"), *[F.min_by("b", F.xxhash64("b", F.lit(k))) for k in range(PIVOTS - 1)]]
-    pivots = banded.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("pivots"), F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
-    shared = banded.join(pivots.select("band"), "band").checkpoint()
-    pairs = banded.join(pivots.select("band", "pivots"), "band").select("b", F.explode("pivots").alias("to")).where("b <> to").select(F.least("b", "to").alias("a"), F.greatest("b", "to").alias("b")).distinct()
+    pivots = shared.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
+    pairs = shared.join(pivots, "band").select("b", F.explode("pivots").alias("to")).where("b <> to").select(F.least("b", "to").alias("a"), F.greatest("b", "to").alias("b")).distinct()
     pairs = pairs.join(profile.alias("x"), F.col("a") == F.col("x.doc_id")).join(profile.alias("y"), F.col("b") == F.col("y.doc_id")).where(_alike("x", "y"))
     links = _confirmed(pairs.select("a", "b").checkpoint(), docs).checkpoint()
     groups = components(links)
