@@ -182,7 +182,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         met = outside.join(sets, "b").alias("x").join(others.join(sets, "b").alias("y"), apart & _linked("x.shingles", "y.shingles"))
         last = met.select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).checkpoint()
         if not last.isEmpty():
-            groups = components(links.union(last))
+            groups = components(groups.union(last))
 
     members = sketched.select("doc_id", "n_shingles", "set_1", "set_2").join(classes, ["set_1", "set_2", "n_shingles"])
     members = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "rep").alias("component_id"))
