@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>, bits array<long>"
     sketched = docs.mapInArrow(_sketch_batches, schema).checkpoint()
     classes = sketched.groupBy("set_1", "set_2", "n_shingles").agg(F.min("doc_id").alias("rep"))
-    reps = sketched.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    reps = sketched.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "bands", "bits").checkpoint()
     profile = reps.select("doc_id", "n_shingles", "bits")
 
     # Bands that several classes share, with their pivots: the smallest class, and the same few others
