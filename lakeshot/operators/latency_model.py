@@ -47,10 +47,29 @@ def fit_latency_model(examples: DataFrame) -> PipelineModel:
     return latency_pipeline().fit(examples)
 
 
+def beats_median(examples: DataFrame) -> bool:
+    """Whether a model fitted on some of the examples predicts the rest (exchange id
+    one above a multiple of five) better than the median of those it was fitted on."""
+    rest = (F.col("exchange_id") % 5) == 1
+    fitted = examples.where(~rest)
+    median = fitted.agg(F.median("label")).first()[0]
+    if median is None:
+        return False
+    error = lambda guess: F.avg(F.abs(F.col("label") - guess))
+    model, plain = fit_latency_model(fitted).transform(examples.where(rest)).agg(error(F.col("prediction")), error(F.lit(median))).first()
+    return model is not None and model < plain
+
+
 def fetch_latency_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train on exchange ids not divisible by five; predict the others."""
+    """Train on exchange ids not divisible by five; predict the others.
+
+    Where the log is too small for the model to beat the median on part of the
+    training rows, the training median is predicted."""
     ex = latency_examples(load(spark, base_dir, "http_exchanges"))
     held_out = (F.col("exchange_id") % 5) == 0
-    model = fit_latency_model(ex.where(~held_out))
-    scored = model.transform(ex.where(held_out))
+    train, asked = ex.where(~held_out), ex.where(held_out)
+    if beats_median(train):
+        scored = fit_latency_model(train).transform(asked)
+    else:
+        scored = asked.withColumn("prediction", F.lit(train.agg(F.median("label")).first()[0]))
     return scored.select("exchange_id", F.col("prediction").cast("double").alias("predicted_ms"))

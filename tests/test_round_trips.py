@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshot.operators import audit, latency_model, manifest, payloads
@@ -63,8 +64,9 @@ def test_published_snapshots_hold_every_row_once(spark, sf_small, tmp_path):
     assert [d for d in os.listdir(_local(base)) if d.startswith("_tmp_")] == []
 
 
-def test_latency_model_beats_the_median_on_held_out_rows(spark, data_root):
-    sf = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_latency_model_is_no_worse_than_the_median_on_held_out_rows(spark, data_root, scale):
+    sf = os.path.join(data_root, scale)
     pred = latency_model.fetch_latency_model(spark, sf)
     ex = latency_model.latency_examples(spark.read.parquet(f"{sf}/http_exchanges.parquet"))
     median = ex.where(F.col("exchange_id") % 5 != 0).agg(F.median("label")).first()[0]
