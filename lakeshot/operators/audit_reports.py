@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from lakeshot.functions import columns as C
 from lakeshot.operators.audit import AUDIT_COLUMNS
-from lakeshot.operators.manifest import mapping_entries
+from lakeshot.operators.manifest import mapping_entries, normalized_env
 from lakeshot.operators.requests import received_rows
 from lakeshot.session import new_work_dir
 from lakeshot.sources.tables import load
@@ -308,6 +308,62 @@ def audit_run_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL of failure_recovery.
+FAILURE_RECOVERY_SQL = """
+WITH runs AS (SELECT run_id, upper(trim(env_arg)) AS env, started_at FROM job_runs),
+loads AS (
+  SELECT a.run_id, a.nom_table, r.env, r.started_at,
+         COALESCE(bool_or(statut = 'KO'), false) AS failed, COALESCE(bool_or(statut = 'OK'), false) AS loaded
+  FROM load_audit a JOIN runs r ON r.run_id = a.run_id WHERE nom_table <> 'API_CONNECTION' GROUP BY ALL
+),
+errors AS (
+  SELECT run_id, nom_table, erreur FROM load_audit WHERE statut = 'KO'
+  QUALIFY row_number() OVER (PARTITION BY run_id, nom_table ORDER BY date_maj DESC, erreur DESC NULLS LAST) = 1
+),
+answers AS (
+  SELECT run_id, source_table, status_code FROM http_exchanges WHERE request_kind = 'page'
+  QUALIFY row_number() OVER (PARTITION BY run_id, source_table ORDER BY requested_at DESC, exchange_id DESC) = 1
+),
+fixes AS (
+  SELECT f.run_id, f.nom_table, g.run_id AS fixed_by, (epoch_us(g.started_at) - epoch_us(f.started_at)) / 3600000000.0 AS hours_down
+  FROM loads f JOIN loads g ON g.nom_table = f.nom_table AND g.env = f.env AND g.started_at > f.started_at
+  WHERE f.failed AND g.loaded AND NOT g.failed
+  QUALIFY row_number() OVER (PARTITION BY f.run_id, f.nom_table ORDER BY g.started_at, g.run_id) = 1
+)
+SELECT l.run_id, l.nom_table, e.erreur, h.status_code AS last_status, x.fixed_by, x.hours_down
+FROM loads l
+JOIN errors e ON e.run_id = l.run_id AND e.nom_table = l.nom_table
+LEFT JOIN answers h ON h.run_id = l.run_id AND h.source_table = l.nom_table
+LEFT JOIN fixes x ON x.run_id = l.run_id AND x.nom_table = l.nom_table
+WHERE l.failed
+"""
+
+
+def failure_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every failed table load with its error, the API's last answer, and the run
+    that loaded the table again in the same environment.
+
+    The window holds a table's loads in one environment, latest first, so that the
+    next success is a running minimum over the loads that started later."""
+    runs = load(spark, base_dir, "job_runs").select("run_id", normalized_env("env_arg").alias("env"), "started_at")
+    rows = load(spark, base_dir, "load_audit").where(F.col("nom_table") != "API_CONNECTION").join(runs, "run_id")
+    loads = rows.groupBy("run_id", "nom_table", "env", "started_at").agg(
+        F.coalesce(F.max(_status_is("KO")), F.lit(False)).alias("failed"),
+        F.coalesce(F.max(_status_is("OK")), F.lit(False)).alias("loaded"),
+        F.max(F.when(_status_is("KO"), F.struct("date_maj", "erreur")))["erreur"].alias("erreur"),
+    )
+    later = Window.partitionBy("nom_table", "env").orderBy(-F.unix_micros("started_at")).rangeBetween(Window.unboundedPreceding, -1)
+    good = F.when(F.col("loaded") & ~F.col("failed"), F.struct("started_at", "run_id"))
+    failed = loads.withColumn("fix", F.min(good).over(later)).where("failed")
+    answers = load(spark, base_dir, "http_exchanges").where("request_kind = 'page'").groupBy("run_id", F.col("source_table").alias("nom_table")).agg(
+        F.max(F.struct("requested_at", "exchange_id", "status_code"))["status_code"].alias("last_status")
+    )
+    return failed.join(answers, ["run_id", "nom_table"], "left").select(
+        "run_id", "nom_table", "erreur", "last_status", F.col("fix.run_id").alias("fixed_by"),
+        (C.elapsed_seconds("started_at", "fix.started_at") / 3600).alias("hours_down"),
+    )
+
+
 def conform_to_schema(df: DataFrame, schema: StructType, safe: bool = True) -> DataFrame:
     """Keep and order columns as ``schema`` does and cast each to its type.
 

@@ -10,6 +10,8 @@ TABLES = (
     "load_audit",
     "job_runs",
     "landing_files",
+    "landing_line_counts",
+    "snapshot_lines",
     "manifest_entries",
     "page_caps",
 )

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("api_records", "http_exchanges", "load_audit", "job_runs", "landing_files", "manifest_entries", "page_caps")
+TABLES = ("api_records", "http_exchanges", "load_audit", "job_runs", "landing_files", "landing_line_counts", "manifest_entries", "page_caps")
 
 
 def _norm(v):
