@@ -122,3 +122,10 @@ def test_snapshot_has_one_line_per_record(spark):
     lines = [{k: v for k, v in json.loads(r[0]).items() if v is not None} for r in spark.read.text(path).collect()]
     assert n == len(lines) == len(values)
     assert sorted(map(str, lines)) == sorted(map(str, [{"a": 1, "b": "x y"}, {"a": 2}, {}, {}, {}, {}]))
+
+
+def test_folder_names_are_those_of_the_writer(spark, tmp_path):
+    names = ["plain", "a^b", "a}b", "a{b", "a[b]", "a=b#c", "50%", 'q"\'*?:', "back\\slash", "tab\t", "é~|<>"]
+    spark.createDataFrame([(n, "x") for n in names], "t string, value string").write.partitionBy("t").text(str(tmp_path / "out"))
+    written = {p.name for p in (tmp_path / "out").iterdir() if p.is_dir()}
+    assert written == {"t=" + staging.escape_partition_value(n) for n in names}
