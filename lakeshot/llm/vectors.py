@@ -5,8 +5,14 @@ these bits in a row and sorts all vectors by it; vectors at a small angle share
 long prefixes and come to stand close together, so each is compared only with the
 neighbours in a window. The number of passes follows from the table's size, so
 that a pair at the threshold is found with the same probability at any scale.
-Pairs found are confirmed by their cosine in double precision and joined over all
-passes. Equal vectors are one class throughout.
+Pairs found are confirmed by their cosine in double precision and joined to groups
+over all passes.
+
+A window shows a vector only some of its partners in a large group, so links are not
+counted there: all vectors of a group are compared with each other, in pairs of blocks
+that return a count per vector. For the same reason a first pass links each vector
+with its nearest neighbours only, and later passes leave out pairs within a group that
+is already known. Equal vectors are one class throughout.
 """
 
 from __future__ import annotations
@@ -28,6 +34,11 @@ WINDOW = 512
 MISS = 0.01
 _BITS = 256
 _KEY_BITS = 62
+#: Neighbours that the first pass tries for each vector.
+_NEAREST = 8
+#: Numbers in a block of a group's vectors, at most about; a group has up to _SPREAD smaller blocks, to spread the work.
+_BLOCK_NUMBERS = 1 << 20
+_SPREAD = 16
 
 
 def passes_needed(rows: int, cosine: float = COSINE, window: int = WINDOW, miss: float = MISS) -> int:
@@ -65,24 +76,85 @@ def _signs(batches, passes: int):
             )
 
 
-def _neighbours(most_differing: int):
+def _neighbours(most_differing: int, nearest: int | None):
     def compare(table: pa.Table) -> pa.Table:
-        """Pairs of a block's own rows with each other and with the block before."""
-        ids, dims, own = (table.column(c).to_numpy() for c in ("id", "dims", "own"))
+        """Pairs, not known to be of one group, of a block's own rows with each other and with the block before."""
+        ids, dims, known, own = (table.column(c).to_numpy() for c in ("id", "dims", "known", "own"))
         signs = table.column("signs").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 4)
         mine = np.flatnonzero(own)
         differing = np.zeros((len(mine), len(ids)), dtype=np.uint16)
         for k in range(4):
             differing += np.bitwise_count(signs[mine, k][:, None] ^ signs[:, k])
-        a, b = np.nonzero((differing <= most_differing) & (dims[mine][:, None] == dims))
-        a = mine[a]
-        keep = ~own[b] | (ids[a] < ids[b])
-        a, b = ids[a[keep]], ids[b[keep]]
+        near = (differing <= most_differing) & (dims[mine][:, None] == dims) & (known[mine][:, None] != known)
+        if nearest is None:
+            near &= ~own | (ids[mine][:, None] < ids)
+        elif nearest < len(ids):
+            differing[~near] = _BITS + 1
+            best = np.zeros_like(near)
+            np.put_along_axis(best, np.argpartition(differing, nearest, axis=1)[:, :nearest], True, axis=1)
+            near &= best
+        a, b = np.nonzero(near)
+        a, b = ids[mine[a]], ids[b]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return compare
 
 
+def _links(classes: DataFrame, known: DataFrame | None, passes: int, cosine: float, window: int, nearest: int | None = None) -> DataFrame:
+    """Confirmed links (a, b) that the passes find between vectors of different ``known`` groups (id, component_id)."""
+    signed = classes.select("id", "v", F.size("v").alias("dims")).mapInArrow(lambda b: _signs(b, passes), "id long, dims int, signs array<long>, keys array<long>")
+    signed = signed.withColumn("known", F.col("id")) if known is None else signed.join(known, "id", "left").withColumn("known", F.coalesce("component_id", "id"))
+    ordered = with_positions(signed.select("id", "dims", "signs", "known", F.posexplode("keys").alias("pass", "key")), "pass", ["dims", "key", "id"], "place")
+    block = F.floor(F.col("place") / window)
+    blocks = ordered.select("pass", "id", "dims", "signs", "known", F.explode(F.array(F.struct(block.alias("block"), F.lit(True).alias("own")), F.struct((block + 1).alias("block"), F.lit(False).alias("own")))).alias("x"))
+    # A pair at the threshold differs in this many signs on average, plus four standard deviations.
+    share = math.acos(cosine) / math.pi
+    most = math.ceil(_BITS * share + 4 * math.sqrt(_BITS * share * (1 - share)))
+    pairs = blocks.select("pass", "id", "dims", "signs", "known", "x.*").groupBy("pass", "block").applyInArrow(_neighbours(most, nearest), "a long, b long").distinct()
+    left, right = classes.select(F.col("v").alias("va"), F.col("id").alias("a"), F.col("norm").alias("norm_a")), classes.select(F.col("v").alias("vb"), F.col("id").alias("b"), F.col("norm").alias("norm_b"))
+    dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    return pairs.join(left, "a").join(right, "b").where(dot >= F.col("norm_a") * F.col("norm_b") * cosine).select("a", "b").checkpoint()
+
+
+def _counted(cosine: float):
+    def count(table: pa.Table) -> pa.Table:
+        """For each vector of two blocks, or of one (side 0), the copies of vectors linked with it in the other, itself included."""
+        side, norm, copies = (table.column(c).to_numpy() for c in ("side", "norm", "copies"))
+        vectors = table.column("v").combine_chunks().flatten().to_numpy().reshape(len(side), -1)
+        alone = side[0] == 0
+        first, second = (np.flatnonzero(side == k) for k in ((0, 0) if alone else (1, 2)))
+        others, found = vectors[second], np.zeros(len(side))
+        for k in range(0, len(first), 256):
+            rows = first[k : k + 256]
+            dots, norms = vectors[rows] @ others.T, norm[rows][:, None] * norm[second]
+            linked = dots >= norms * cosine
+            # At the threshold the last digits decide: add up in the order in which links are confirmed.
+            x, y = np.nonzero(np.abs(dots - norms * cosine) <= 1e-12 * norms)
+            for m in range(0, len(x), 4096):
+                i, j = x[m : m + 4096], y[m : m + 4096]
+                linked[i, j] = np.cumsum(vectors[rows[i]] * others[j], axis=1)[:, -1] >= norms[i, j] * cosine
+            if alone:
+                linked[np.arange(len(rows)), np.arange(k, k + len(rows))] = True
+            else:
+                found[second] += copies[rows].astype(float) @ linked
+            found[rows] += linked @ copies[second].astype(float)
+        return pa.table({"id": table.column("id"), "n": found.astype(np.int64)})
+
+    return count
+
+
+def _link_counts(classes: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
+    """Per vector of a group (id, component_id), the copies of all vectors of the group linked with it, itself included (id, n)."""
+    sizes = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("members"))
+    members = classes.join(groups.join(sizes, "component_id"), "id")
+    parts = F.greatest(F.ceil(F.col("members") * F.size("v") / _BLOCK_NUMBERS), F.least(F.lit(_SPREAD), F.ceil(F.col("members") / 64)))
+    members = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    dealt = members.select("component_id", "id", "v", "norm", "copies", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    side = F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2)
+    dealt = dealt.select("component_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), side.alias("side"), "id", "v", "norm", "copies")
+    return dealt.groupBy("component_id", "low", "high").applyInArrow(_counted(cosine), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+
 def near_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WINDOW, miss: float = MISS) -> DataFrame:
     """Links between vectors of at least the given cosine, and their groups.
 
@@ -106,22 +178,11 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WINDO
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     classes = classes.withColumn("norm", norm).checkpoint()
 
-    passes = passes_needed(classes.count(), cosine, window, miss)
-    signed = classes.select("id", "v", F.size("v").alias("dims")).mapInArrow(lambda b: _signs(b, passes), "id long, dims int, signs array<long>, keys array<long>")
-    ordered = with_positions(signed.select("id", "dims", "signs", F.posexplode("keys").alias("pass", "key")), "pass", ["dims", "key", "id"], "place")
-    block = F.floor(F.col("place") / window)
-    blocks = ordered.select("pass", "id", "dims", "signs", F.explode(F.array(F.struct(block.alias("block"), F.lit(True).alias("own")), F.struct((block + 1).alias("block"), F.lit(False).alias("own")))).alias("x"))
-    # A pair at the threshold differs in this many signs on average, plus four standard deviations.
-    share = math.acos(cosine) / math.pi
-    most = math.ceil(_BITS * share + 4 * math.sqrt(_BITS * share * (1 - share)))
-    pairs = blocks.select("pass", "id", "dims", "signs", "x.*").groupBy("pass", "block").applyInArrow(_neighbours(most), "a long, b long").distinct()
-    left, right = classes.toDF("va", "a", "copies_a", "norm_a"), classes.toDF("vb", "b", "copies_b", "norm_b")
-    dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    links = pairs.join(left, "a").join(right, "b").where(dot >= F.col("norm_a") * F.col("norm_b") * cosine).select("a", "b", "copies_a", "copies_b").checkpoint()
-
-    both = links.select(F.col("a").alias("id"), F.col("copies_b").alias("n")).union(links.select("b", "copies_a"))
-    found = classes.join(both.groupBy("id").agg(F.sum("n").alias("n")), "id", "left").join(components(links.select("a", "b")), "id", "left")
-    found = found.select("id", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    first = _links(classes, None, 1, cosine, window, _NEAREST)
+    links = first.union(_links(classes, components(first), passes_needed(classes.count(), cosine, window, miss), cosine, window))
+    groups = components(links).checkpoint()
+    found = classes.join(groups, "id", "left").join(_link_counts(classes, groups, cosine), "id", "left")
+    found = found.select("id", (F.coalesce("n", "copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
     # Members find their class by the vector as it was given.
     given = rows.where(usable)
     members = given.join(given.groupBy("v").agg(F.min("vec_id").alias("id")), "v").select("vec_id", "id")

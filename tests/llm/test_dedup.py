@@ -100,6 +100,16 @@ def test_near_vectors_match_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (sum(i in x for x in links), root[i]) for i in vectors}
 
 
+def test_links_of_a_group_larger_than_the_window_are_all_counted(spark):
+    rng = np.random.default_rng(4)
+    dense = rng.standard_normal(16) + rng.standard_normal((400, 16)) * 0.3
+    vectors = np.concatenate([dense, dense[:3], rng.standard_normal((200, 16))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    found = near_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"), window=16).collect()
+    assert {r.vec_id: r.n_links for r in found if r.vec_id < 403} == dict(enumerate(want[:403].tolist()))
+
+
 @pytest.mark.parametrize("job", [near_duplicates, drop_copied_strings, drop_copied_lines])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], DOCS)).count() == 0
