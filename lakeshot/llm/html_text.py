@@ -33,7 +33,13 @@ _BLOCKS = frozenset(
 #: Elements that end when one of the named kind begins, and where the search for them stops.
 _ENDS = {"li": ({"li", "p"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd", "p"}, {"dl"}), "dd": ({"dt", "dd", "p"}, {"dl"}), "tr": ({"tr", "td", "th", "p"}, {"table"}), "td": ({"td", "th", "p"}, {"tr", "table"}), "th": ({"td", "th", "p"}, {"tr", "table"})}
 _HIDDEN = "script|style|noscript|template|iframe|svg|math|textarea|select|button|title|object|canvas|audio|video"
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[/!?a-zA-Z][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+#: A hidden element goes with its content. Self-closed drawings and formulas have none; of unclosed elements only scripts and styles run to the end.
+_TOKEN = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>]){_ATTRIBUTES}/>|<({_HIDDEN})(?=[\s/>])[^>]*>.*?</\1(?=[\s/>])[^>]*>|<(?:script|style)(?=[\s/>])[^>]*>.*"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|<[/!?a-zA-Z][^>]*(?:>|\Z)",
+    re.DOTALL | re.IGNORECASE,
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _PARTS = re.compile(r"[a-z]+")
 

@@ -69,6 +69,24 @@ def test_main_text_of_unseen_layouts(spark):
     assert {r.page_id: r.text for r in html_text.main_text(rows).collect()} == {1: "A & B\nOne two three.\nFour", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize(
+    "between, kept",
+    [
+        ('<svg class="i"/>', []),
+        ('<svg title="a>b" />', []),
+        ("<math/><svg><path/><text>No.</text></svg>", []),
+        ("<video-js>Yes.</video-js>", ["Yes."]),
+        ("<svg-icon name=x></svg-icon>", []),
+        ("<canvas>", []),
+        ("<button>No.</button >", []),
+        ("<script>if (a < b) No.</script>", []),
+    ],
+)
+def test_hidden_elements_take_only_their_own_content(between, kept):
+    assert [b.text for b in html_text.leaf_blocks(f"<p>One.</p>{between}<p>Two.</p>")] == ["One.", *kept, "Two."]
+    assert [b.text for b in html_text.leaf_blocks("<p>One.</p><script>var a = '<p>No.</p>'")] == ["One."]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(k, " ".join(["w"] * rng.randint(0, 300)), rng.choice(["a", "a", "a", "b", "é", None])) for k in range(600)] + [(700, None, "a"), (700, None, "a")]
