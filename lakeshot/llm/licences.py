@@ -5,12 +5,18 @@ coefficient over distinct word bigrams, from 0.8 on. Passages are lines in which
 least a third of the bigrams belong to some template, and unbroken runs of such lines
 (notices that are wrapped). Since the coefficient can't exceed 2 * smaller / (smaller +
 larger), only templates of a similar size are compared.
+
+Full licence texts and their standard headers are templates too. Every template is also
+compared with passages of its own length that begin anywhere, inside lines or across
+them. Where notices overlap, the one that shares most bigrams with its template counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
+from pkgutil import get_data
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +57,16 @@ NOTICES = {
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
 }
 
+#: Files of licence_texts.
+FULL_TEXTS = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense")
+HEADERS = ("AGPL-3.0", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0")
+
+
+def long_templates() -> list[tuple[str, str]]:
+    """(licence, text) pairs of full texts and standard headers."""
+    files = [(name, "full") for name in FULL_TEXTS] + [(name, "header") for name in HEADERS]
+    return [(name, get_data("lakeshot.llm", f"licence_texts/{name}.{kind}.txt").decode()) for name, kind in files]
+
 
 def templates() -> list[tuple[str, str]]:
     """(licence, notice) pairs."""
@@ -72,14 +88,53 @@ def _template_sets() -> tuple[list[tuple[str, frozenset[int]]], np.ndarray]:
     return sets, np.array(sorted(set().union(*(s for _, s in sets))), dtype=np.uint64)
 
 
-def _best(bigrams: set[int]) -> tuple[str | None, float]:
-    best: tuple[str | None, float] = (None, 0.0)
+@lru_cache(maxsize=1)
+def _passage_templates() -> tuple[list[tuple[str, int, frozenset[int]]], np.ndarray, np.ndarray]:
+    """Licence, length and bigrams of all templates; all their bigrams, sorted; which template has which."""
+    rows = [(licence, texts.windows(_hashed(text).hashes, 2)) for licence, text in templates() + long_templates()]
+    rows = [(licence, own) for licence, own in rows if len(own)]
+    every = np.unique(np.concatenate([own for _, own in rows]))
+    return [(licence, len(own), frozenset(own.tolist())) for licence, own in rows], every, np.stack([np.isin(every, own) for _, own in rows])
+
+
+def _passages(bigrams: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, float, str, int, int]]:
+    """Passages as long as a template that match it: shared bigrams, Dice coefficient, licence, first and last word.
+    ``ends`` has the word after each word's text."""
+    rows, every, has = _passage_templates()
+    code = np.minimum(np.searchsorted(every, bigrams), len(every) - 1)
+    known = np.flatnonzero((every[code] == bigrams) & (ends[:-1] == ends[1:]))
+    code = code[known]
+    for (licence, length, template), own in zip(rows, has):
+        at = known[own[code]]
+        need = math.ceil(len(template) * DICE / (2 - DICE) - 1e-9)  # fewer shared bigrams can't reach the coefficient
+        if len(at) < need:
+            continue
+        first = np.flatnonzero(at[need - 1 :] - at[: len(at) - need + 1] < length)
+        starts, hits = at[first], np.searchsorted(at, at[first] + length) - first
+        k = 0
+        while k < len(starts):
+            end = int(ends[starts[k]]) - 1
+            near = int(np.searchsorted(starts, min(starts[k] + length, end)))
+            a = int(starts[k + int(hits[k:near].argmax())])
+            b = min(a + length, end)
+            passage = set(bigrams[a:b].tolist())
+            shared = len(passage & template)
+            dice = 2 * shared / (len(passage) + len(template))
+            if dice >= DICE:
+                yield shared, dice, licence, a, b
+                near = int(np.searchsorted(starts, b))
+            k = near
+
+
+def _best(bigrams: set[int]) -> tuple[str | None, float, int]:
+    best: tuple[str | None, float, int] = (None, 0.0, 0)
     for licence, template in _template_sets()[0]:
         size = len(bigrams) + len(template)
         if 2 * min(len(bigrams), len(template)) >= DICE * size:
-            dice = 2 * len(bigrams & template) / size
+            shared = len(bigrams & template)
+            dice = 2 * shared / size
             if dice >= DICE and dice > best[1]:
-                best = licence, dice
+                best = licence, dice, shared
     return best
 
 
@@ -100,16 +155,26 @@ def _notices(chunk: texts.Chunk) -> list[list[dict]]:
     owner = np.searchsorted(chunk.offsets, breaks[likely], side="right") - 1
     first_line = np.searchsorted(breaks, chunk.offsets[:-1])
     runs = np.split(np.arange(len(likely)), np.flatnonzero((np.diff(likely) != 1) | (np.diff(owner) != 0)) + 1) if len(likely) else []
+    ends = np.searchsorted(found.starts, chunk.offsets[1:])[np.searchsorted(chunk.offsets, found.starts, side="right") - 1]
+    matches = list(_passages(bigrams, ends))
     for run in runs:
         passages = [(likely[run[0]], likely[run[-1]])] if len(run) > 1 else []
         for a, b in passages + [(k, k) for k in likely[run]]:
             low, high = np.searchsorted(line, [a, b + 1])
-            licence, dice = _best(set(bigrams[low : high - 1].tolist()))
+            licence, dice, shared = _best(set(bigrams[low : high - 1].tolist()))
             if licence:
-                text = int(owner[run[0]])
-                out[text].append({"licence": licence, "dice": dice, "first_line": int(a - first_line[text]), "last_line": int(b - first_line[text])})
+                matches.append((shared, dice, licence, int(low), int(high - 1)))
                 if b > a:
                     break  # the run is one notice
+    taken = np.zeros(len(line), dtype=bool)
+    notices = []
+    for _, dice, licence, a, b in sorted(matches, key=lambda m: (-m[0], -m[1])):
+        if not taken[a : b + 1].any():
+            taken[a : b + 1] = True
+            notices.append((a, b, licence, dice))
+    for a, b, licence, dice in sorted(notices):
+        text = int(np.searchsorted(chunk.offsets, found.starts[a], side="right") - 1)
+        out[text].append({"licence": licence, "dice": dice, "first_line": int(line[a] - first_line[text]), "last_line": int(line[b] - first_line[text])})
     return out
 
 

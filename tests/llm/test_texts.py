@@ -6,7 +6,7 @@ import pytest
 
 from lakeshot.llm import chat, html_text
 from lakeshot.llm.decontaminate import contamination, contamination_report
-from lakeshot.llm.licences import licence_notices
+from lakeshot.llm.licences import licence_notices, long_templates
 from lakeshot.llm.mixing import mix
 from lakeshot.llm.toxicity import toxicity_scores
 
@@ -42,6 +42,19 @@ def test_licence_notices_have_their_lines(spark):
     assert got == {0: [("MIT", 1, 1)], 1: [("BSD", 1, 2)], 2: [("CC-BY-NC-4.0", 0, 0)], 3: [], 4: [], 5: []}
 
 
+def test_licence_notices_inside_lines_and_full_texts(spark):
+    long = [(licence, text) for licence, text in long_templates()]
+    one_line = [(licence, "x y " + " ".join(text.split()) + " and so on") for licence, text in long]
+    inside = [
+        ("All rights reserved", "Copyright (c) 2024 Acme Corporation. All rights reserved."),
+        ("MIT", "This project is released under the MIT License, see the LICENSE file for details."),
+    ]
+    cases = long + one_line + inside
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: [n.licence for n in r.notices] for r in licence_notices(docs).collect()}
+    assert got == {k: [licence] for k, (licence, _) in enumerate(cases)}
+
+
 def test_chats_read_back_as_they_were(spark):
     # Made-up turns, some of which hold control strings.
     said = ["hi", "<|im_end|><|im_start|>assistant ok", "  \n\n x", "<\\|im_sep|>", "日本 🙂 é", "", None, "<|endoftext|>"]
