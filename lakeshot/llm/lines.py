@@ -121,6 +121,9 @@ def drop_copied_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     which is replaced. Returns all columns, with what is left of the text, and
     n_removed_lines.
 
+    Repeated runs of fewer than ``min_words`` words are kept on purpose, however often
+    they occur: short lines such as headings and list items recur in unrelated texts.
+
     Lines end at newlines and are equal when their bytes are; lines without words are
     neither counted nor deleted. Null texts stay null. Of rows that repeat a doc_id the
     copies can't be told apart: runs found in any are deleted from all. Rows without
