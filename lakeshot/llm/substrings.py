@@ -1,9 +1,10 @@
 """Remove later copies of long byte strings across documents.
 
 Every suffix of the corpus that agrees in its first 50 bytes with a suffix of an earlier
-document starts a copy; in suffix order such suffixes are neighbours, and the nearest
-earlier document on either side gives the longest previous factor. Sorting all suffixes
-would cost many times the corpus, so they are sorted in two steps:
+document starts a copy. Only those 50 bytes matter, so no longest previous factors are
+computed: equal 50-byte strings are grouped by their hashes and compared with the
+group's smallest doc_id. Doing so for every suffix would cost many times the corpus, so
+it takes two steps:
 
 1. Every 50-byte string has an anchor, the 20-byte string in it with the least hash
    (the last of equals). Neighbouring strings mostly share one, so each text falls into
