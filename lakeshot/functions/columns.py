@@ -100,6 +100,14 @@ def json_line(*cols, timestamp_micros: bool = True) -> Column:
     return F.to_json(target, options)
 
 
+def one_object(line) -> Column:
+    """The fields, as a map of texts, of a line that is exactly one JSON object; else null."""
+    # Inside brackets, text before or after the object makes the line invalid or a longer list.
+    listed = F.from_json(F.concat(F.lit("["), _col(line), F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    is_object = F.trim(_col(line), F.lit(" \t\r\n")).startswith("{") & (F.size(listed) == 1)
+    return F.when(is_object, F.element_at(listed, 1))
+
+
 def line_bytes(line) -> Column:
     """Bytes a line takes in a JSON Lines file: UTF-8 length plus the newline."""
     return F.octet_length(_col(line)).cast("bigint") + F.lit(1)

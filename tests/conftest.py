@@ -5,8 +5,8 @@ import tempfile
 import pytest
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-# Python workers import the package by name; make it importable from any folder.
-os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p)
+# Python workers import the package, and the tests' made-up API, by name; make them importable from any folder.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.path.join(REPO, "tests"), os.environ.get("PYTHONPATH", "")) if p)
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 

@@ -121,7 +121,7 @@ def test_snapshot_has_one_line_per_record(spark):
     path, n = ingest.load_one_table(spark, records, "t", base)
     lines = [{k: v for k, v in json.loads(r[0]).items() if v is not None} for r in spark.read.text(path).collect()]
     assert n == len(lines) == len(values)
-    assert sorted(map(str, lines)) == sorted(map(str, [{"a": 1, "b": "x y"}, {"a": 2}, {}, {}, {}, {}]))
+    assert sorted(map(str, lines)) == sorted(map(str, [{"a": 1, "b": "x y"}, {"a": 2}, *({staging.NON_OBJECT: v} for v in values[1:5])]))
 
 
 def test_folder_names_are_those_of_the_writer(spark, tmp_path):
