@@ -32,18 +32,20 @@ _BLOCKS = frozenset(
 )
 #: Elements that end when one of the named kind begins, and where the search for them stops.
 _ENDS = {"li": ({"li", "p"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd", "p"}, {"dl"}), "dd": ({"dt", "dd", "p"}, {"dl"}), "tr": ({"tr", "td", "th", "p"}, {"table"}), "td": ({"td", "th", "p"}, {"tr", "table"}), "th": ({"td", "th", "p"}, {"tr", "table"})}
-_HIDDEN = "script|style|noscript|template|iframe|svg|math|textarea|select|button|title|object|canvas|audio|video"
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
-#: A hidden element goes with its content. Self-closed drawings and formulas have none; of unclosed elements only scripts and styles run to the end.
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>]){_ATTRIBUTES}/>|<({_HIDDEN})(?=[\s/>])[^>]*>.*?</\1(?=[\s/>])[^>]*>|<(?:script|style)(?=[\s/>])[^>]*>.*"
-    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|<[/!?a-zA-Z][^>]*(?:>|\Z)",
-    re.DOTALL | re.IGNORECASE,
-)
+#: Elements that go with their content. Without a closing tag only scripts and styles run to the end of the page.
+_HIDDEN = frozenset("script style noscript template iframe svg math textarea select button title object canvas audio video".split())
+#: A quotation begins right after an equals sign only; any other > ends the tag.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|<[/!?a-zA-Z][^>]*(?:>|\Z)", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _PARTS = re.compile(r"[a-z]+")
 
 
+@lru_cache(maxsize=None)
+def _closing(tag: str) -> re.Pattern[str]:
+    return re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE)
+
+
 @dataclass
 class Block:
     path: tuple[str, ...]
@@ -68,20 +70,30 @@ def leaf_blocks(page: str) -> list[Block]:
         pieces.clear()
         links = 0
 
-    for token in _TOKEN.finditer(page):
+    unclosed: set[str] = set()
+    while token := _TOKEN.search(page, at):
         if token.start() > at:
             pieces.append(page[at : token.start()])
             if linked:
                 links += token.start() - at
         at = token.end()
-        tag = token[3] and token[3].lower()
-        if tag == "br":
+        tag = token[2] and token[2].lower()
+        if tag in _HIDDEN:
+            if token[1] or tag in unclosed or (tag in ("svg", "math") and token[3].endswith("/")):
+                continue
+            if closing := _closing(tag).search(page, at):
+                at = closing.end()
+            elif tag in ("script", "style"):
+                at = len(page)
+            else:
+                unclosed.add(tag)
+        elif tag == "br":
             pieces.append("\n")
         elif tag == "a":
-            linked = not token[2]
+            linked = not token[1]
         elif tag in _BLOCKS:
             close()
-            if token[2]:
+            if token[1]:
                 for k in range(len(stack) - 1, -1, -1):
                     if stack[k][0] == tag:
                         del stack[k:]
@@ -91,7 +103,7 @@ def leaf_blocks(page: str) -> list[Block]:
             while stack and stack[-1][0] in ends and stack[-1][0] not in stop:
                 stack.pop()
             if tag != "hr":
-                names = " ".join(x for found in _NAMES.findall(token[4]) for x in found if x) if token[4] else ""
+                names = " ".join(x for found in _NAMES.findall(token[3]) for x in found if x) if token[3] else ""
                 stack.append((tag, f"{tag} {names.lower()}" if names else tag))
     pieces.append(page[at:])
     close()

@@ -1,10 +1,12 @@
 """Decontamination, toxicity, licences, chats, pages and mixing on made-up rows."""
 
 import random
+import time
+from html.parser import HTMLParser
 
 import pytest
 
-from lakeshot.llm import chat, html_text
+from lakeshot.llm import chat, page_layouts, html_text
 from lakeshot.llm.decontaminate import contamination, contamination_report
 from lakeshot.llm.licences import licence_notices, long_templates
 from lakeshot.llm.mixing import mix
@@ -100,6 +102,30 @@ def test_hidden_elements_take_only_their_own_content(between, kept):
     assert [b.text for b in html_text.leaf_blocks("<p>One.</p><script>var a = '<p>No.</p>'")] == ["One."]
 
 
+def test_quotes_count_only_after_an_equals_sign():
+    texts = lambda page: [b.text for b in html_text.leaf_blocks(page)]
+    assert texts("<p data-x=don't>First.</p><p>It's here.</p><p>Last.</p>") == ["First.", "It's here.", "Last."]
+    assert texts("""<p title="a>b" lang = '>'>One.</p><p 5" x>Two.""") == ["One.", "Two."]
+
+
+def test_blocks_hold_the_text_that_another_parser_finds():
+    rng = random.Random(9)
+    for _ in range(100):
+        page, found = page_layouts.labelled_page(rng), []
+        parser = HTMLParser()
+        parser.handle_data = found.append
+        parser.feed(page)
+        parser.close()
+        assert [w for b in html_text.leaf_blocks(page) for w in b.text.split()] == " ".join(found).split()
+
+
+@pytest.mark.parametrize("tag", ["<button>", "<select>", '<p a="', "<a =' >", "<!--"])
+def test_unclosed_tags_take_linear_time(tag):
+    start = time.monotonic()
+    html_text.leaf_blocks(tag * 100_000)
+    assert time.monotonic() - start < 5
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(k, " ".join(["w"] * rng.randint(0, 300)), rng.choice(["a", "a", "a", "b", "é", None])) for k in range(600)] + [(700, None, "a"), (700, None, "a")]
