@@ -17,7 +17,8 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until every tree is a star: each node ties its larger, then
     its smaller neighbours to the smallest one. Both are an aggregation (which
     combines before the shuffle) and a join on the node, so that a node with very
-    many links is no single task's burden. Every round is checkpointed.
+    many links is no single task's burden. Every round is checkpointed. Joins are never
+    broadcast: the tables of many small rounds would pile up in the driver's memory.
     """
     checkpoint_root(links.sparkSession)
     a, b = (F.col(c) for c in links.columns[:2])
@@ -25,10 +26,10 @@ def components(links: DataFrame) -> DataFrame:
     while not _stars(edges):
         both = edges.union(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
         low = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("m"))
-        edges = both.join(low, "v").where("u > v").select(F.col("u").alias("v"), F.col("m").alias("u"))
+        edges = both.join(low.hint("merge"), "v").where("u > v").select(F.col("u").alias("v"), F.col("m").alias("u"))
         edges = edges.union(low.where("m < v").select("v", F.col("m").alias("u"))).where("u < v")
         low = edges.groupBy("v").agg(F.min("u").alias("m"))
-        tied = edges.join(low, "v").where("u > m").select(F.col("u").alias("v"), F.col("m").alias("u"))
+        tied = edges.join(low.hint("merge"), "v").where("u > m").select(F.col("u").alias("v"), F.col("m").alias("u"))
         edges = tied.union(low.select("v", F.col("m").alias("u"))).distinct().checkpoint()
     found = edges.select(F.col("v").alias("id"), F.col("u").alias("component_id"))
     return found.union(found.select(F.col("component_id").alias("id"), "component_id").distinct())

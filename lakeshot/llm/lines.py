@@ -66,9 +66,11 @@ def _line_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator
 
 
 def _ranked(rows: DataFrame, *key: str) -> DataFrame:
-    """Rows whose key occurs more than once, with the first place that has it as ``rank``."""
+    """Rows whose key occurs more than once, with the first place that has it as ``rank``.
+
+    Never a broadcast join: those of many small rounds would pile up in the driver's memory."""
     first = rows.groupBy(*key).agg(F.min("place").alias("rank"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return rows.join(first, list(key)).drop(*key)
+    return rows.join(first.hint("merge"), list(key)).drop(*key)
 
 
 def copied_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -83,12 +85,12 @@ def copied_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ranks, found, length = ranks.select("doc_id", "line", "rank"), [], 1
     while length <= longest:
         own = runs.where((F.col("lines") >= length) & (F.col("lines") < 2 * length)).withColumn("second", F.col("line") + F.col("lines") - length)
-        own = own.join(ranks.withColumnRenamed("rank", "head"), ["doc_id", "line"]).join(ranks.toDF("doc_id", "second", "tail"), ["doc_id", "second"])
-        own = own.select("lines", "head", "tail", F.struct("doc_id", "line").alias("place"), F.col("lines").alias("size"))
+        own = own.join(ranks.withColumnRenamed("rank", "head").hint("merge"), ["doc_id", "line"]).join(ranks.toDF("doc_id", "second", "tail").hint("merge"), ["doc_id", "second"])
+        own = own.select("lines", "head", "tail", F.struct("doc_id", "line").alias("place"), F.col("lines").alias("size")).checkpoint()
         found.append(_ranked(own, "head", "tail", "lines").where("place > rank").select("place.doc_id", "place.line", F.col("size").alias("lines")).checkpoint())
         if 2 * length <= longest:
             after = ranks.select("doc_id", (F.col("line") - length).alias("line"), F.col("rank").alias("tail"))
-            double = ranks.withColumnRenamed("rank", "head").join(after, ["doc_id", "line"])
+            double = ranks.withColumnRenamed("rank", "head").join(after.hint("merge"), ["doc_id", "line"])
             ranks = _ranked(double.select("head", "tail", F.struct("doc_id", "line").alias("place")), "head", "tail").select("place.doc_id", "place.line", "rank").checkpoint()
         length *= 2
     return reduce(DataFrame.union, found) if found else runs
