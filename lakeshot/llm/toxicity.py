@@ -134,7 +134,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ma
     """Patterns (sorted hashes) and weights of the classifier.
 
     Learns from at most ``max_labelled`` labelled training documents, taken by the
-    hash of their ids. Without both toxic and clean ones among them there are no
+    hash of their ids. Voters are chosen among the patterns of at least one in 200 of the
+    toxic ones, the ``MAX_CANDIDATES`` most frequent of them. Without both toxic and clean ones among them there are no
     patterns, and every text scores 0.
     """
     known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
