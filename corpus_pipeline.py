@@ -2,6 +2,11 @@
 
 Every stage reads what the one before has written, and takes (spark, docs, base_dir):
 ``docs`` has the columns of the documents table, ``base_dir`` holds the other tables.
+
+Null, empty and blank texts pass all stages but the last, which takes no words of them.
+Rows without doc_id are never taken for copies, and count as one document in the mix. Rows that
+repeat a doc_id stand or fall together. Empty tables give empty results. Further columns are
+kept, but for those that a stage itself adds.
 """
 
 from __future__ import annotations
@@ -44,8 +49,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents of the mix, with the words that it takes of each (``taken``, repeats counted)."""
-    taken = mix(docs).where("taken > 0").groupBy("doc_id").agg(*[F.max(c).alias(c) for c in ("size", "source_size", "target", "taken")])
-    return docs.join(taken, "doc_id").select(*docs.columns, "size", "source_size", "target", "taken")
+    added = ("size", "source_size", "target", "taken")
+    docs = docs.drop(*added)
+    taken = mix(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_doc")).agg(*[F.max(c).alias(c) for c in added])
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc"))).select(*docs.columns, *added)
 
 
 STAGES = [
