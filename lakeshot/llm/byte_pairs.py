@@ -34,7 +34,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Contractions, words, numbers and signs with the space before them, and other white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MOST_STATES = 200_000
-MOST_PIECES = 500_000
+MOST_PIECES = 300_000
 
 ENCODED = "doc_id long, token_ids array<int>"
 
