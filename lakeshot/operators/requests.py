@@ -313,3 +313,59 @@ def merge_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 def received_rows(exchanges: DataFrame) -> DataFrame:
     """Rows received per (run, table) on successful pages."""
     return page_outcomes(exchanges).select("run_id", "source_table", F.coalesce("rows_received", F.lit(0)).alias("received"))
+
+
+def load_times(exchanges: DataFrame, runs: DataFrame) -> DataFrame:
+    """Where the time of every table load went: API, back-off, and everything else.
+
+    A load is an unbroken series of page requests of one table within a run. It lasts until
+    the run's next load begins, the last one until the run ends; without an end its total is
+    null. One shuffle by run serves the deduplicated log, the series and the sums.
+    """
+    pages = unique_exchanges(exchanges.where(F.col("request_kind") == "page"))
+    in_order = Window.partitionBy("run_id").orderBy("requested_at", "exchange_id")
+    table = F.struct("source_table")
+    begins = ~F.lag(table).over(in_order).eqNullSafe(table)
+    loads = (
+        pages.withColumn("begins", begins.cast("int")).withColumn("load_num", F.sum("begins").over(in_order).cast("int"))
+        .groupBy("run_id", "load_num")
+        .agg(F.max("source_table").alias("source_table"), F.min("requested_at").alias("started"), F.sum("elapsed_ms").alias("api_ms"), F.sum(_backoff_seconds()).alias("backoff_s"))
+        .withColumn("next", F.lead("started").over(Window.partitionBy("run_id").orderBy("load_num")))
+        .join(runs.select("run_id", "ended_at"), "run_id", "left")
+    )
+    total_us = F.unix_micros(F.coalesce("next", "ended_at")) - F.unix_micros("started")
+    other_us = total_us - F.col("api_ms") * 1000 - F.col("backoff_s") * 1_000_000
+    return loads.select(
+        "run_id", "load_num", "source_table", (total_us / 1e6).alias("total_s"), (F.col("api_ms") / 1e3).alias("api_s"),
+        "backoff_s", (other_us / 1e6).alias("other_s"),
+    )
+
+
+# Reference SQL of table_load_times.
+TABLE_LOAD_TIMES_SQL = """
+WITH x AS (
+  SELECT DISTINCT run_id, source_table, exchange_id, requested_at, elapsed_ms, status_code, attempt
+  FROM http_exchanges WHERE request_kind = 'page'
+), numbered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY requested_at, exchange_id)
+          - ROW_NUMBER() OVER (PARTITION BY run_id, source_table ORDER BY requested_at, exchange_id) AS island
+  FROM x
+), loads AS (
+  SELECT run_id, source_table, MIN(requested_at) AS started, MIN((requested_at, exchange_id)) AS place, SUM(elapsed_ms) / 1000.0 AS api_s,
+         CAST(COALESCE(SUM(CASE WHEN status_code IN (502, 503, 504) AND attempt < 4 THEN pow(2, attempt) END), 0) AS BIGINT) AS backoff_s
+  FROM numbered GROUP BY run_id, source_table, island
+), timed AS (
+  SELECT l.*, ROW_NUMBER() OVER w AS load_num,
+         epoch_us(COALESCE(LEAD(started) OVER w, r.ended_at)) - epoch_us(started) AS total_us
+  FROM loads l LEFT JOIN job_runs r USING (run_id)
+  WINDOW w AS (PARTITION BY l.run_id ORDER BY place)
+)
+SELECT run_id, CAST(load_num AS INT) AS load_num, source_table, total_us / 1e6 AS total_s, CAST(api_s AS DOUBLE) AS api_s, backoff_s,
+       round(total_us / 1e6 - api_s - backoff_s, 6) AS other_s
+FROM timed
+"""
+
+
+def table_load_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds that every table load spent waiting for the API, backing off, and staging and writing."""
+    return load_times(load(spark, base_dir, "http_exchanges"), load(spark, base_dir, "job_runs"))

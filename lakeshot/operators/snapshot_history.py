@@ -3,7 +3,8 @@
 Every load infers its schema afresh, so the same record may be written with other
 types, key spellings or missing null fields in the next file. ``schema_drift`` reports
 such changes of type; ``record_history`` sees through them and keeps one row for as long
-as a record stayed the same.
+as a record stayed the same, and ``record_changes`` tells which records came, went or
+changed, and in which fields.
 
 Lines are parsed in Arrow batches, since types and equal values are defined
 recursively; grouping, ordering and comparing are left to Spark.
@@ -229,3 +230,94 @@ def history_of(lines: DataFrame) -> DataFrame:
 def record_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """From when to when each version of a record was part of its table's snapshots."""
     return history_of(load(spark, base_dir, "snapshot_lines"))
+
+
+#: Members that may name a record, in order of preference.
+KEY_NAMES = ("id", "event_id", "rate_id", "code")
+#: Numbers with more zeros than this keep their power of ten when written as a key.
+MOST_ZEROS = 400
+
+
+def number_text(number: str) -> str:
+    """A number from ``_number`` in plain digits: 12 for 12.0, 1200 for 1.2e3."""
+    digits, _, power = number.partition("e")
+    shift = int(power or 0)
+    if not shift or abs(shift) > MOST_ZEROS:
+        return number if shift else digits
+    if shift > 0:
+        return digits + "0" * shift
+    sign, digits = ("-", digits[1:]) if digits[0] == "-" else ("", digits)
+    digits = digits.rjust(1 - shift, "0")
+    return f"{sign}{digits[:shift]}.{digits[shift:]}"
+
+
+def key_and_digest(line: str, key_names: tuple[str, ...]) -> tuple[str, bytes] | None:
+    """The key that names a line's record and a digest of its members; None if it has no key."""
+    digest = record_key(line)
+    if digest is None:
+        return None
+    members = {name.lower(): value for name, value in parse_object(line).items()}
+    for name in key_names:
+        value = members.get(name)
+        if isinstance(value, str) and value:
+            same = plain(value)
+            return number_text(same[""]) if isinstance(same, dict) and "" in same else value, digest
+    return None
+
+
+def changed_fields(old: str, new: str) -> list[str]:
+    """Top-level names, in lower case and ascending, whose values differ between two records."""
+    before, after = plain(parse_object(old)), plain(parse_object(new))
+    return sorted(name[1:] for name in before.keys() | after.keys() if before.get(name) != after.get(name))
+
+
+def changes_of(lines: DataFrame, key_names: tuple[str, ...] = KEY_NAMES) -> DataFrame:
+    """What changed in every table from each snapshot to the next.
+
+    ``lines(source_table, stamp, line_no, line)``. A record is named by the first of
+    ``key_names`` that holds a number or text; of lines with one key the last counts. Lines
+    without key, and those that are no object, are left out. Returns source_table, stamp (of
+    the later snapshot), record_key, change (added, removed or changed) and fields.
+
+    Records are compared by digests; only those that differ are parsed again, to name the
+    fields. No group is larger than a table's number of snapshots.
+    """
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [key_and_digest(line, key_names) or (None, None) for line in batch.column("line").to_pylist()]
+            keys, digests = pa.array([k for k, _ in found], pa.string()), pa.array([d for _, d in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, keys, digests], names=[*batch.schema.names, "record_key", "record"])
+
+    by_stamp = Window.partitionBy("source_table").orderBy("stamp")
+    stamps = lines.select("source_table", "stamp").distinct().select(
+        "source_table", "stamp", F.row_number().over(by_stamp).alias("snapshot"), F.lead("stamp").over(by_stamp).alias("next_stamp")
+    )
+    records = lines.select("source_table", "stamp", "line_no", "line").mapInArrow(
+        keyed, "source_table string, stamp string, line_no bigint, line string, record_key string, record binary"
+    )
+    last = records.where("record_key IS NOT NULL").groupBy("source_table", "stamp", "record_key").agg(F.max(F.struct("line_no", "line", "record")).alias("last"))
+    in_order = Window.partitionBy("source_table", "record_key").orderBy("snapshot")
+    held = last.join(stamps, ["source_table", "stamp"]).select(
+        "source_table", "record_key", "stamp", "next_stamp", "snapshot", F.lead("snapshot").over(in_order).alias("next_held"),
+        F.lag(F.struct("snapshot", "last")).over(in_order).alias("before"), "last",
+    )
+    stays = F.col("before.snapshot") == F.col("snapshot") - 1
+    arrived = (
+        F.when((F.col("snapshot") > 1) & ~F.coalesce(stays, F.lit(False)), F.struct("stamp", F.lit("added").alias("change")))
+        .when(stays & (F.col("before.last.record") != F.col("last.record")), F.struct("stamp", F.lit("changed").alias("change")))
+    )
+    gone = F.when(
+        F.col("next_stamp").isNotNull() & ~F.coalesce(F.col("next_held") == F.col("snapshot") + 1, F.lit(False)),
+        F.struct(F.col("next_stamp").alias("stamp"), F.lit("removed").alias("change")),
+    )
+    events = held.select("source_table", "record_key", F.explode(F.array_compact(F.array(arrived, gone))).alias("event"), F.col("before.last.line").alias("old"), F.col("last.line").alias("new"))
+    differing = F.udf(lambda old, new: [] if old is None else changed_fields(old, new), "array<string>")
+    is_change = F.col("event.change") == "changed"
+    return events.select(
+        "source_table", "event.stamp", "record_key", "event.change", differing(F.when(is_change, F.col("old")), F.when(is_change, F.col("new"))).alias("fields")
+    )
+
+
+def record_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records added, removed or changed from each snapshot of a table to its next, and in which fields."""
+    return changes_of(load(spark, base_dir, "snapshot_lines"))

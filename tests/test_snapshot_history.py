@@ -79,3 +79,50 @@ def test_history_matches_a_walk_over_the_snapshots(spark, odd_dir):
         expected |= {(table, start, None, *first) for start, first in open_runs.values()}
     got = [tuple(r) for r in H.record_history(spark, odd_dir).collect()]
     assert len(got) == len(expected) and set(got) == expected
+
+
+@pytest.mark.parametrize("line,key", [
+    ('{"code":"x","ID":12.0}', "12"), ('{"id":"12"}', "12"), ('{"id":null,"event_id":"","code":"A 1"}', "A 1"), ('{"id":1.2e3}', "1200"),
+    ('{"id":-0.05}', "-0.05"), ('{"id":12.5}', "12.5"), ('{"id":9007199254740993}', "9007199254740993"), ('{"id":"true"}', "true"), ('{"id":0}', "0"),
+])
+def test_key_of_a_record(line, key):
+    assert H.key_and_digest(line, H.KEY_NAMES)[0] == key
+
+
+@pytest.mark.parametrize("line", ['{"id":true}', '{"id":[1]}', '{"name":"x"}', "[1]", '{"id":1,"ID":1}', "{"])
+def test_no_key(line):
+    assert H.key_and_digest(line, H.KEY_NAMES) is None
+
+
+def test_changes_from_each_snapshot_to_the_next(spark):
+    table = lines(
+        spark,
+        ['{"id":1,"a":1,"b":{"c":1}}', '{"id":2}', '{"id":3,"a":"old"}', '{"id":3,"a":"x"}'],
+        ['{"ID":"1","A":1.0,"b":"{\\"c\\": 1}"}', '{"id":3,"a":"y","New":0}', '{"id":4}', "[]"],
+        ["no record at all"],
+        ['{"id":2}'],
+    )
+    got = {(r.stamp[7], r.record_key, r.change, tuple(r.fields)) for r in H.changes_of(table).collect()}
+    assert got == {
+        ("2", "2", "removed", ()), ("2", "3", "changed", ("a", "new")), ("2", "4", "added", ()),
+        ("3", "1", "removed", ()), ("3", "3", "removed", ()), ("3", "4", "removed", ()), ("4", "2", "added", ()),
+    }
+
+
+def test_changes_match_a_walk_over_the_snapshots(spark, odd_dir):
+    snapshots = defaultdict(lambda: defaultdict(dict))
+    for r in sorted(spark.read.parquet(f"{odd_dir}/snapshot_lines.parquet").collect(), key=lambda r: (r.line_no or 0, r.line.encode())):
+        held = snapshots[r.source_table][r.stamp]
+        found = H.key_and_digest(r.line, H.KEY_NAMES)
+        if found:
+            held[found[0]] = r.line
+    expected = set()
+    for table, by_stamp in snapshots.items():
+        stamps = sorted(by_stamp)
+        for old, new in zip(stamps, stamps[1:]):
+            a, b = by_stamp[old], by_stamp[new]
+            expected |= {(table, new, k, "removed", ()) for k in a.keys() - b.keys()} | {(table, new, k, "added", ()) for k in b.keys() - a.keys()}
+            differing = {k: tuple(H.changed_fields(a[k], b[k])) for k in a.keys() & b.keys()}
+            expected |= {(table, new, k, "changed", names) for k, names in differing.items() if names}
+    got = [(*tuple(r)[:4], tuple(r.fields)) for r in H.record_changes(spark, odd_dir).collect()]
+    assert len(got) == len(expected) and set(got) == expected
