@@ -74,8 +74,12 @@ def add_kinds(value, path: tuple[str, ...], kinds: dict[tuple[str, ...], int]) -
             add_kinds(element, (*path, ELEMENT), kinds)
 
 
-def type_text(kinds: dict[tuple[str, ...], int]) -> str | None:
-    """Type of the value at the root path ``()``, or None if it has objects without members only."""
+def type_text(kinds: dict[tuple[str, ...], int], stored: bool = False) -> str | None:
+    """Type of the value at the root path ``()``, or None if it has objects without members only.
+
+    With ``stored``, the type is one that Spark can write: names are quoted, decimals have
+    38 digits, and objects without members are kept as text.
+    """
     inner: dict[str, dict] = {}
     for path, mask in kinds.items():
         if path:
@@ -84,19 +88,23 @@ def type_text(kinds: dict[tuple[str, ...], int]) -> str | None:
     if root == BOOLEAN:
         return "boolean"
     if root and not root & ~INTEGERS:
-        return "decimal" if root & BIG_INTEGER else "bigint"
+        return ("decimal(38,0)" if stored else "decimal") if root & BIG_INTEGER else "bigint"
     if root and not root & ~(INTEGERS | FRACTION):
         return "double"
     if root == ARRAY:
-        element = type_text(inner.get(ELEMENT, {}))
+        element = type_text(inner.get(ELEMENT, {}), stored)
         return element and f"array<{element}>"
     if root == OBJECT:
-        members = [(name[1:], type_text(inner[name])) for name in sorted(inner)]
+        members = [(quoted(name[1:]) if stored else name[1:], type_text(inner[name], stored)) for name in sorted(inner)]
         members = [f"{name}:{kind}" for name, kind in members if kind]
-        return f"struct<{','.join(members)}>" if members else None
+        return f"struct<{','.join(members)}>" if members else "string" if stored else None
     return "string"
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _kind_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found: dict[tuple[str, str], dict] = {}
@@ -111,18 +119,19 @@ def _kind_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def field_types(lines: DataFrame) -> DataFrame:
+def field_types(lines: DataFrame, stored: bool = False) -> DataFrame:
     """Type of every top-level field in each snapshot of ``lines(source_table, stamp, line)``.
 
     Each batch sends one mask per path, not per value, and masks combine before the
-    shuffle; what is gathered per field is as large as its type.
+    shuffle; what is gathered per field is as large as its type. ``stored``: see ``type_text``.
     """
     schema = "source_table string, stamp string, field string, path array<string>, kinds int"
     seen = lines.select("source_table", "stamp", "line").mapInArrow(_kind_batches, schema)
     merged = seen.groupBy("source_table", "stamp", "field", "path").agg(F.bit_or("kinds").alias("kinds"))
     per_field = merged.groupBy("source_table", "stamp", "field").agg(F.collect_list(F.struct("path", "kinds")).alias("seen"))
-    to_type = F.udf(lambda seen: type_text({tuple(s["path"]): s["kinds"] for s in seen}), "string")
-    return per_field.select("source_table", "stamp", "field", to_type("seen").alias("type"))
+    to_type = F.udf(lambda seen: type_text({tuple(s["path"]): s["kinds"] for s in seen}, stored), "string")
+    has_values = F.exists("seen", lambda s: ((F.size(s["path"]) == 0) & ~s["kinds"].isin(0, OBJECT)) | (F.size(s["path"]) > 0))
+    return per_field.select("source_table", "stamp", "field", to_type("seen").alias("type"), *([has_values.alias("has_values")] if stored else []))
 
 
 def schema_changes(lines: DataFrame) -> DataFrame:
@@ -186,16 +195,32 @@ def plain(value):
     return value
 
 
-def record_key(line: str) -> bytes | None:
-    """A digest that lines share if they hold the same record; None if they hold none."""
-    record = parse_object(line)
-    if record is None:
-        return None
+def _one_of_each(pairs: list[tuple]) -> dict:
+    """An object's members by lower-case name."""
+    members = {name.lower(): value for name, value in pairs}
+    if len(members) < len(pairs):
+        raise RepeatedName
+    return members
+
+
+def parse_record(line: str) -> dict | None:
+    """The line's JSON object with all names in lower case; None if it is something else or
+    holds two names that are equal ignoring case, at any depth."""
     try:
-        text = json.dumps(plain(record), sort_keys=True)
-    except RepeatedName:
+        value = json.loads(line, parse_int=Number, parse_float=Number, parse_constant=_refuse, object_pairs_hook=_one_of_each)
+    except ValueError:
         return None
-    return hashlib.blake2b(text.encode(), digest_size=16).digest()
+    return value if isinstance(value, dict) else None
+
+
+def record_key(line: str) -> bytes | None:
+    """A digest that lines share if they hold the same record; None if they hold none."""
+    record = parse_record(line)
+    return None if record is None else record_digest(record)
+
+
+def record_digest(record: dict) -> bytes:
+    return hashlib.blake2b(json.dumps(plain(record), sort_keys=True).encode(), digest_size=16).digest()
 
 
 def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,21 +278,19 @@ def number_text(number: str) -> str:
 
 def key_and_digest(line: str, key_names: tuple[str, ...]) -> tuple[str, bytes] | None:
     """The key that names a line's record and a digest of its members; None if it has no key."""
-    digest = record_key(line)
-    if digest is None:
-        return None
-    members = {name.lower(): value for name, value in parse_object(line).items()}
+    record = parse_record(line) or {}
     for name in key_names:
-        value = members.get(name)
+        value = record.get(name)
         if isinstance(value, str) and value:
             same = plain(value)
-            return number_text(same[""]) if isinstance(same, dict) and "" in same else value, digest
+            text = number_text(same[""]) if isinstance(same, dict) and "" in same else value
+            return text.encode(errors="backslashreplace").decode(), record_digest(record)
     return None
 
 
 def changed_fields(old: str, new: str) -> list[str]:
     """Top-level names, in lower case and ascending, whose values differ between two records."""
-    before, after = plain(parse_object(old)), plain(parse_object(new))
+    before, after = plain(parse_record(old)), plain(parse_record(new))
     return sorted(name[1:] for name in before.keys() | after.keys() if before.get(name) != after.get(name))
 
 
