@@ -8,6 +8,9 @@ exact repeats counted once.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -387,15 +390,28 @@ def conform_to_table(spark: SparkSession, base_dir: str, target_ddl: str = CONFO
     return conform_to_schema(load(spark, base_dir, "load_audit"), target)
 
 
-def append_to_table(spark: SparkSession, rows: DataFrame, table_name: str) -> None:
+#: Columns that tell one attempt's audit row from all others; runs without an id differ by their start.
+ATTEMPT_COLUMNS = ("run_id", "nom_script", "dt_debt_traitement", "nom_table", "statut")
+
+
+def append_to_table(spark: SparkSession, rows: DataFrame, table_name: str, once_per: tuple[str, ...] = ()) -> None:
     """Refresh the target (a failed refresh is ignored), conform the rows to
-    its current schema, then append them by position."""
+    its current schema, then append them by position.
+
+    With ``once_per``, rows whose values in these columns the target already holds are left
+    out, so that an append which is repeated after a failure leaves one copy. Spark commits
+    an append as a whole: a target holds all rows of a batch or none.
+    """
     try:
         spark.catalog.refreshTable(table_name)
     except Exception:
         pass
     target = spark.table(table_name).schema
-    conform_to_schema(rows, target).write.insertInto(table_name)
+    conformed = conform_to_schema(rows, target)
+    if once_per:
+        there = spark.table(table_name).select(*[F.col(c).alias(f"_{c}") for c in once_per]).distinct()
+        conformed = conformed.join(there, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in once_per]), "left_anti")
+    conformed.write.insertInto(table_name)
 
 
 def create_audit_table(spark: SparkSession, table_name: str, schema: StructType, location: str) -> None:

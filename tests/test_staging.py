@@ -55,6 +55,17 @@ def test_streaming_walk_matches_the_rule(sizes, limit, cuts):
     assert walk_in_batches(sizes, limit, cuts) == brute_chunks(sizes, limit)
 
 
+def test_blocks_give_the_chunks_of_the_rule(spark):
+    sizes = {"a": [(7 * i * i) % 50 + 1 for i in range(203)], "b": [200, 1, 1], "c": [3] * 8, None: [5]}
+    lines = spark.createDataFrame([(t, i, n) for t, all_sizes in sizes.items() for i, n in enumerate(all_sizes)], "source_table string, row_pos long, size long")
+    for limit in (1, 12, 90, 10_000):
+        got = {}
+        for r in staging.chunk_table(lines, limit, block_rows=4).orderBy("chunk_id").collect():
+            assert r.n_lines == r.last_pos - r.first_pos + 1 and r.n_bytes == sum(sizes[r.source_table][r.first_pos : r.last_pos + 1])
+            got.setdefault(r.source_table, []).append((r.first_pos, r.last_pos))
+        assert got == {t: brute_chunks(all_sizes, limit) for t, all_sizes in sizes.items()}
+
+
 def test_positions_are_dense_and_ordered(spark):
     rows = [("a", o, f"p{o}") for o in (5, 1, 3, 3, 9)] + [("b", 2, "x")] + [(None, 1, "n"), (None, 0, "m")]
     df = spark.createDataFrame(rows, "source_table string, row_offset long, payload string")
