@@ -294,7 +294,11 @@ def page_progress(spark: SparkSession, base_dir: str, every: int = 20) -> DataFr
 
 
 def merge_batches_of(batches: list[DataFrame], columns: list[str] | None = None) -> DataFrame:
-    """UNION ALL by column name; a column absent from a batch is null there."""
+    """UNION ALL by column name; a column absent from a batch is null there.
+
+    Numbers widen to the larger type; a column that is text in one batch only is text in all."""
+    text = {name for batch in batches for name, kind in batch.dtypes if kind == "string"}
+    batches = [b.withColumns({name: F.col(name).cast("string") for name, kind in b.dtypes if name in text and kind != "string"}) for b in batches]
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
     return merged.select(*columns) if columns else merged
 
