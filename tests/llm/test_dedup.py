@@ -1,6 +1,7 @@
 """Deduplication of documents and vectors against brute-force versions, on made-up rows."""
 
 import hashlib
+import os
 import random
 import re
 
@@ -118,3 +119,22 @@ def test_empty_tables_give_empty_results(spark, job):
 def test_equal_texts_have_equal_digests(docs):
     kept = {r.doc_id: hashlib.sha256(bytes(r.kept)).digest() for r in drop_copied_strings(docs.where("rank < 2")).collect()}
     assert len(kept) == 2
+
+
+def test_phrases_in_many_surroundings_take_little_disk(spark):
+    rng = random.Random(6)
+    phrase = "a phrase in many surroundings "
+    texts = ["".join(phrase + "%040x" % rng.getrandbits(160) for _ in range(50)) for _ in range(500)]
+    folder = spark.sparkContext.getConf().get("spark.local.dir")
+    used = lambda: sum(os.path.getsize(os.path.join(at, name)) for root in (folder, spark.conf.get("spark.checkpoint.dir")) for at, _, names in os.walk(root) for name in names)
+    docs, before = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), used()
+    kept = drop_copied_strings(docs).collect()
+    assert sorted((r.doc_id, r.n_bytes, bytes(r.kept).decode()) for r in kept) == [(k, len(t), t) for k, t in enumerate(texts)]
+    assert used() - before < 8 * sum(map(len, texts))
+
+
+def test_rows_that_repeat_a_doc_id_keep_their_own_texts(spark):
+    line, other = "0123456789" * 7, "abcdefghij" * 3
+    rows = [(1, line), (2, other + line), (2, line + other), (2, "short")]
+    found = drop_copied_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == sorted([(1, line), (2, other), (2, other), (2, "short")])
