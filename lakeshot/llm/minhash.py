@@ -37,6 +37,8 @@ PIVOTS = 8
 #: Sketches of a pair at the threshold agree in 208 of 256 two-bit values on average;
 #: fewer than 180 has a probability below one in a hundred thousand.
 LEAST_AGREEING = 180
+#: Bits of the map of wanted documents, 2 MB: when two million are wanted, a ninth of the other texts pass, too.
+MAP_BITS = 1 << 24
 
 _VALUE_BITS = np.uint64(48)
 _VALUE_MASK = np.uint64((1 << 48) - 1)
@@ -118,9 +120,24 @@ def _alike(a: str, b: str) -> Column:
     return sizes & (differing <= BINS - LEAST_AGREEING)
 
 
+def _wanted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in ``ids``.
+
+    A bitmap of the hashed ids, of a fixed size, is sent to every task first, so that the
+    join on the ids themselves shuffles few texts that it then drops.
+    """
+    ids = ids.checkpoint()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS)) + 1
+    part, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    marks = ids.select(part.alias("_part"), bit.alias("bit")).repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = docs.join(F.broadcast(marks), (part == F.col("_part")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+    return marked.join(ids, "doc_id", "left_semi")
+
+
 def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Full shingle sets (id, shingles) of the documents whose doc_id is in ``ids``."""
-    return docs.join(ids, "doc_id", "left_semi").mapInArrow(_set_batches, "id long, shingles array<long>").checkpoint()
+    return _wanted(docs, ids).mapInArrow(_set_batches, "id long, shingles array<long>").checkpoint()
 
 
 def _linked(a: str, b: str) -> Column:

@@ -121,6 +121,23 @@ def test_equal_texts_have_equal_digests(docs):
     assert len(kept) == 2
 
 
+def _disk_used(spark):
+    """Bytes in the session's scratch and checkpoint folders."""
+    folders = spark.sparkContext.getConf().get("spark.local.dir"), spark.conf.get("spark.checkpoint.dir")
+    return sum(os.path.getsize(os.path.join(at, name)) for root in folders for at, _, names in os.walk(root) for name in names)
+
+
+def test_texts_without_near_copies_are_not_shuffled(spark):
+    rng = random.Random(7)
+    texts = [" ".join("%0400x" % rng.getrandbits(1600) for _ in range(40)) for _ in range(600)]
+    texts.append(texts[0] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).cache()
+    assert docs.count() == 601
+    before = _disk_used(spark)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {k: k % 600 for k in range(601)}
+    assert _disk_used(spark) - before < sum(map(len, texts)) / 3
+
+
 def test_phrases_in_many_surroundings_take_little_disk(spark):
     rng = random.Random(6)
     phrase = "a phrase in many surroundings "
