@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshot.llm import texts
-from lakeshot.session import checkpoint_root
+from lakeshot.session import written
 from lakeshot.sources.tables import load
 
 MIN_WORDS = 40
@@ -78,20 +78,20 @@ def copied_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     words from 0. Overlapping runs stand for a longer one."""
     rows = docs.select("doc_id", F.encode("text", "UTF-8").alias("text"))
     lines = rows.mapInArrow(lambda b: _line_batches(b, min_words), "doc_id long, line long, hash long, bytes long, onward long, back long")
-    ranks = _ranked(lines.withColumn("place", F.struct("doc_id", "line")), "hash", "bytes").checkpoint()
+    ranks = written(_ranked(lines.withColumn("place", F.struct("doc_id", "line")), "hash", "bytes"), "lines")
     runs = ranks.select("doc_id", F.explode(F.array(F.struct("line", F.col("onward").alias("lines")), F.struct((F.col("line") - F.col("back") + 1).alias("line"), F.col("back").alias("lines")))).alias("run"))
-    runs = runs.select("doc_id", "run.*").where("lines > 0").distinct().checkpoint()
+    runs = written(runs.select("doc_id", "run.*").where("lines > 0").distinct(), "lines")
     longest = runs.agg(F.max("lines")).first()[0] or 0
     ranks, found, length = ranks.select("doc_id", "line", "rank"), [], 1
     while length <= longest:
         own = runs.where((F.col("lines") >= length) & (F.col("lines") < 2 * length)).withColumn("second", F.col("line") + F.col("lines") - length)
         own = own.join(ranks.withColumnRenamed("rank", "head").hint("merge"), ["doc_id", "line"]).join(ranks.toDF("doc_id", "second", "tail").hint("merge"), ["doc_id", "second"])
-        own = own.select("lines", "head", "tail", F.struct("doc_id", "line").alias("place"), F.col("lines").alias("size")).checkpoint()
-        found.append(_ranked(own, "head", "tail", "lines").where("place > rank").select("place.doc_id", "place.line", F.col("size").alias("lines")).checkpoint())
+        own = written(own.select("lines", "head", "tail", F.struct("doc_id", "line").alias("place"), F.col("lines").alias("size")), "lines")
+        found.append(written(_ranked(own, "head", "tail", "lines").where("place > rank").select("place.doc_id", "place.line", F.col("size").alias("lines")), "lines"))
         if 2 * length <= longest:
             after = ranks.select("doc_id", (F.col("line") - length).alias("line"), F.col("rank").alias("tail"))
             double = ranks.withColumnRenamed("rank", "head").join(after.hint("merge"), ["doc_id", "line"])
-            ranks = _ranked(double.select("head", "tail", F.struct("doc_id", "line").alias("place")), "head", "tail").select("place.doc_id", "place.line", "rank").checkpoint()
+            ranks = written(_ranked(double.select("head", "tail", F.struct("doc_id", "line").alias("place")), "head", "tail").select("place.doc_id", "place.line", "rank"), "lines")
         length *= 2
     return reduce(DataFrame.union, found) if found else runs
 
@@ -131,7 +131,6 @@ def drop_copied_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     copies can't be told apart: runs found in any are deleted from all. Rows without
     doc_id stay as they are. An empty table gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.drop("n_removed_lines")
     runs = copied_runs(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text"), min_words)
     runs = runs.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("line", "lines")).alias("_runs"))

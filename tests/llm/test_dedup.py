@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from lakeshot.llm.lines import drop_copied_lines
+from lakeshot.llm.lines import copied_runs, drop_copied_lines
 from lakeshot.llm.minhash import near_duplicates
 from lakeshot.llm.substrings import drop_copied_strings
 from lakeshot.llm.vectors import near_vectors
@@ -87,6 +87,11 @@ def test_copied_lines_go_and_the_rest_stays(docs):
             assert after[i].n_removed_lines == sum(bool(x.strip()) for x in text.split("\n")) - sum(bool(x.strip()) for x in kept)
 
 
+def test_rounds_of_copied_lines_are_read_from_files(docs):
+    plan = copied_runs(docs)._jdf.queryExecution().toString()
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 16))
